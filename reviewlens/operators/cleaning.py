@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.schema import CLEAN_COLUMNS
+from reviewlens.sources.review_files import records
 from reviewlens.functions.columns import (
     epoch_millis_to_timestamp,
     is_nonblank_text,
@@ -198,3 +200,13 @@ class AuditedClean:
             [(s, i, b, a, b - a) for i, (s, b, a) in enumerate(steps, start=1)],
             "step string, step_order int, rows_before bigint, rows_after bigint, rows_removed bigint",
         )
+
+
+def clean_review_records(parsed: DataFrame) -> DataFrame:
+    """Clean parsed review lines like raw reviews.
+
+    Duplicates are judged on every parsed field, unlisted ones (such as the
+    client) included, so a re-sent line collapses to one row; a line's file
+    and position are not part of it. The output has the clean columns only.
+    """
+    return clean_reviews(records(parsed)).select(*CLEAN_COLUMNS)

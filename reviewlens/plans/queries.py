@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import cleaning, reports, topk
-from reviewlens.sources.tables import read_reviews
+from reviewlens.operators import cleaning, enrich, features, reports, topk
+from reviewlens.sources import review_files
+from reviewlens.sources.tables import read_products, read_review_lines, read_reviews
 
 
 def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,3 +188,49 @@ def review_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def processed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return topk.processed_summary(clean_review_set(spark, base_dir))
+
+
+# ------------------------------------------------------ delivered files
+
+
+def parse_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_files.parse_review_lines(read_review_lines(spark, base_dir))
+
+
+def inbox_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the review files directly in the inbox folder; fails if none."""
+    lines = review_files.select_inbox_files(read_review_lines(spark, base_dir))
+    return review_files.require_files(lines, "incoming/")
+
+
+def scan_review_folder(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_files.parse_review_lines(inbox_lines(spark, base_dir))
+
+
+def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = review_files.parse_review_lines(inbox_lines(spark, base_dir))
+    return cleaning.clean_review_records(parsed)
+
+
+def prepare_report_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = review_files.parse_review_lines(read_review_lines(spark, base_dir))
+    objects = parsed.where(parsed.corrupt_record.isNull())
+    return features.prepare_report_input(objects).select(
+        "file_name", "line_number", "asin", "rating", "review_length",
+        "year", "month", "helpful_vote", "customer_type",
+    )
+
+
+# --------------------------------------------------------------- metadata
+
+
+def enrich_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.enrich_with_metadata(clean_review_set(spark, base_dir), read_products(spark, base_dir))
+
+
+def reviews_without_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.reviews_without_metadata(clean_review_set(spark, base_dir), read_products(spark, base_dir))
+
+
+def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.category_performance(clean_review_set(spark, base_dir), read_products(spark, base_dir))

@@ -272,3 +272,27 @@ PROCESSED_SUMMARY_SQL = _over_clean(
     " ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST,"
     " 6 NULLS FIRST, 7 NULLS FIRST, 8 NULLS FIRST, 9 NULLS FIRST LIMIT 10000"
 )
+
+# Clean reviews with their product's metadata; copies of a metadata row count once.
+_ENRICHED_CTE = """,
+meta AS (SELECT DISTINCT * FROM products),
+enriched AS (
+  SELECT c.*, m.main_category, m.title AS product_title, m.average_rating, m.rating_number,
+         m.features, m.description, m.price, m.store, m.categories, m.details
+  FROM clean c LEFT JOIN meta m ON c.parent_asin = m.parent_asin
+)"""
+
+ENRICH_WITH_METADATA_SQL = f"WITH {CLEAN_REVIEWS_CTE}{_ENRICHED_CTE}\nSELECT * FROM enriched"
+
+CATEGORY_PERFORMANCE_SQL = (
+    f"WITH {CLEAN_REVIEWS_CTE}{_ENRICHED_CTE}\n"
+    f"SELECT main_category, count(*) AS review_count, {_mean('rating')} AS average_rating,"
+    f" {_mean('helpful_vote')} AS average_helpful_votes FROM enriched GROUP BY main_category"
+    " ORDER BY review_count DESC"
+)
+
+REVIEWS_WITHOUT_METADATA_SQL = _over_clean(
+    "SELECT parent_asin, count(*) AS review_count FROM clean"
+    " WHERE parent_asin IS NULL OR parent_asin NOT IN (SELECT parent_asin FROM products)"
+    " GROUP BY parent_asin ORDER BY review_count DESC, parent_asin NULLS FIRST"
+)

@@ -53,3 +53,18 @@ def test_matches_reference_sql(spark, request, tables, name, reference):
     base_dir = request.getfixturevalue(tables)
     df = getattr(queries, name)(spark, base_dir)
     assert_same_rows(df, reference, base_dir)
+
+
+META_CASES = [
+    ("enrich_with_metadata", sql.ENRICH_WITH_METADATA_SQL),
+    ("category_performance", sql.CATEGORY_PERFORMANCE_SQL),
+    ("reviews_without_metadata", sql.REVIEWS_WITHOUT_METADATA_SQL),
+]
+
+
+@pytest.mark.parametrize("name,reference", META_CASES, ids=[c[0] for c in META_CASES])
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_metadata_jobs_match_reference_sql(spark, request, tables, name, reference):
+    base_dir = request.getfixturevalue(tables)
+    df = getattr(queries, name)(spark, base_dir)
+    assert_same_rows(df, reference, base_dir)
