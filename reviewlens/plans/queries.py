@@ -11,9 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import cleaning, enrich, features, reports, topk
-from reviewlens.sources import review_files
-from reviewlens.sources.tables import read_products, read_review_lines, read_reviews
+from reviewlens.operators import cleaning, enrich, features, findings, reports, topk
+from reviewlens.plans import suites
+from reviewlens.schema import CLEAN_SCHEMA
+from reviewlens.session import new_folder
+from reviewlens.sources import review_files, sinks
+from reviewlens.sources.tables import (
+    read_optional_table,
+    read_products,
+    read_review_lines,
+    read_reviews,
+)
 
 
 def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,3 +242,97 @@ def reviews_without_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.category_performance(clean_review_set(spark, base_dir), read_products(spark, base_dir))
+
+
+# ------------------------------------------------------------ round trips
+
+
+def write_clean_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the clean set as JSON Lines in a fresh folder and read it back."""
+    path = new_folder(spark, "clean-jsonl")
+    sinks.write_jsonl(clean_review_set(spark, base_dir), path)
+    return sinks.read_jsonl(spark, path, CLEAN_SCHEMA)
+
+
+def write_result_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the most helpful reviews as CSV in a fresh folder and read them back."""
+    result = topk.most_helpful_reviews(clean_review_set(spark, base_dir))
+    path = new_folder(spark, "most-helpful-csv")
+    sinks.write_csv(result, path, single_file=True)
+    return sinks.read_csv(spark, path, result.schema)
+
+
+def encode_nested_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sinks.encode_nested_columns(read_reviews(spark, base_dir))
+
+
+# --------------------------------------------------------------- findings
+
+
+def leading_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.leading_products(product_performance(spark, base_dir))
+
+
+def verified_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.verified_comparison(verified_vs_nonverified(spark, base_dir))
+
+
+def yearly_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.yearly_peak(review_trends_year(spark, base_dir))
+
+
+def ordered_length_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.ordered_length_buckets(helpfulness_by_review_length(spark, base_dir))
+
+
+def most_helpful_length_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.most_helpful_length_bucket(helpfulness_by_review_length(spark, base_dir))
+
+
+def length_headline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.length_headline(review_length_analysis(spark, base_dir))
+
+
+def helpful_rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return findings.helpful_rating_distribution(most_helpful_reviews(spark, base_dir))
+
+
+# ----------------------------------------------------------------- suites
+
+
+def rating_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage one and two into a fresh output folder; returns the manifest."""
+    out = new_folder(spark, "rating-reports")
+    manifest = suites.Manifest()
+    clean_path = suites.run_cleaning(spark, read_reviews(spark, base_dir), out, manifest)
+    suites.run_rating_reports(spark, clean_path, out, manifest)
+    return manifest.frame(spark)
+
+
+def product_review_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage one and three into a fresh output folder; returns the manifest."""
+    out = new_folder(spark, "product-reports")
+    manifest = suites.Manifest()
+    clean_path = suites.run_cleaning(spark, read_reviews(spark, base_dir), out, manifest)
+    products = read_optional_table(spark, base_dir, "products")
+    suites.run_product_reports(spark, clean_path, products, out, manifest)
+    return manifest.frame(spark)
+
+
+def findings_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stages one to three into a fresh folder, then the findings over the
+    saved result tables; returns the findings table."""
+    out = new_folder(spark, "findings")
+    manifest = suites.Manifest()
+    clean_path = suites.run_cleaning(spark, read_reviews(spark, base_dir), out, manifest)
+    suites.run_rating_reports(spark, clean_path, out, manifest)
+    products = read_optional_table(spark, base_dir, "products")
+    suites.run_product_reports(spark, clean_path, products, out, manifest)
+    return suites.run_findings(spark, out, out, manifest)
+
+
+def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stage into a fresh output folder; returns the manifest."""
+    out = new_folder(spark, "full-report")
+    products = read_optional_table(spark, base_dir, "products")
+    return suites.run_full_report(spark, read_reviews(spark, base_dir), products, out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +22,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_optional_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """Table ``name``, or None when it is not stored."""
+    try:
+        df = read_table(spark, base_dir, name)
+        df.columns
+        return df
+    except AnalysisException:
+        return None
+
+
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw review records."""
     return read_table(spark, base_dir, "reviews")
