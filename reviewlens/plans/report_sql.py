@@ -296,3 +296,67 @@ REVIEWS_WITHOUT_METADATA_SQL = _over_clean(
     " WHERE parent_asin IS NULL OR parent_asin NOT IN (SELECT parent_asin FROM products)"
     " GROUP BY parent_asin ORDER BY review_count DESC, parent_asin NULLS FIRST"
 )
+
+# Findings over the result tables above.
+
+LEADING_PRODUCTS_SQL = _over_clean(
+    "SELECT product_id, review_count, row_number() OVER"
+    " (ORDER BY review_count DESC, product_id NULLS FIRST) <= 3 AS headline FROM ("
+    "SELECT asin AS product_id, count(*) AS review_count FROM clean GROUP BY asin"
+    " ORDER BY review_count DESC, product_id NULLS FIRST LIMIT 10)"
+)
+
+VERIFIED_COMPARISON_SQL = _over_clean(
+    f"SELECT {_CUSTOMER_TYPE} AS customer_type, count(*) AS review_count,"
+    f" {_mean('rating')} AS average_rating FROM clean GROUP BY 1"
+)
+
+YEARLY_PEAK_SQL = _over_clean(
+    "SELECT min(year) AS first_year, max(year) AS last_year,"
+    " arg_min(year, [-review_count, year]) AS peak_year, max(review_count) AS peak_count"
+    " FROM (SELECT review_year AS year, count(*) AS review_count FROM clean"
+    " WHERE review_year IS NOT NULL GROUP BY 1) HAVING count(*) > 0"
+)
+
+_BUCKETS = (
+    f"SELECT {_LENGTH_CATEGORY} AS review_length_category, count(*) AS review_count,"
+    f" {_mean('helpful_vote')} AS average_helpful_votes, {_mean('rating')} AS average_rating"
+    " FROM clean GROUP BY 1"
+)
+
+_CATEGORY_ORDER = (
+    "CAST(CASE review_length_category WHEN 'Very Short (<50)' THEN 1 WHEN 'Short (50-199)' THEN 2"
+    " WHEN 'Medium (200-499)' THEN 3 WHEN 'Long (500-999)' THEN 4 WHEN 'Very Long (1000+)' THEN 5"
+    " END AS INTEGER)"
+)
+
+ORDERED_LENGTH_BUCKETS_SQL = _over_clean(
+    f"SELECT *, {_CATEGORY_ORDER} AS category_order FROM ({_BUCKETS})"
+    " ORDER BY category_order NULLS LAST"
+)
+
+MOST_HELPFUL_LENGTH_BUCKET_SQL = _over_clean(
+    "SELECT review_length_category, average_helpful_votes FROM"
+    f" (SELECT *, {_CATEGORY_ORDER} AS category_order FROM ({_BUCKETS}))"
+    " WHERE average_helpful_votes IS NOT NULL"
+    " ORDER BY average_helpful_votes DESC, category_order NULLS LAST LIMIT 1"
+)
+
+LENGTH_HEADLINE_SQL = _over_clean(
+    "SELECT CASE WHEN isnan(corr(review_length, helpful_vote)) THEN NULL"
+    " ELSE round(corr(review_length, helpful_vote), 4) END AS length_helpfulness_correlation,"
+    f" {_mean('review_length')} AS average_review_length FROM clean"
+)
+
+HELPFUL_RATING_DISTRIBUTION_SQL = _over_clean(
+    "SELECT rating, count(*) AS review_count, sum(count(*)) OVER () :: BIGINT AS subset_size,"
+    " row_number() OVER (ORDER BY count(*) DESC, rating) = 1 AS is_mode FROM ("
+    f"SELECT rating FROM clean {_HELPFUL_ORDER} LIMIT 20) WHERE rating IS NOT NULL GROUP BY rating"
+)
+
+ENCODE_NESTED_COLUMNS_SQL = (
+    'SELECT asin, parent_asin, rating, title, text, "timestamp", user_id, helpful_vote,'
+    " verified_purchase, CAST(to_json(images) AS VARCHAR) AS images_json FROM reviews"
+)
+
+WRITE_CLEAN_JSONL_SQL = CLEAN_REVIEWS_SQL
