@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import cleaning, enrich, features, findings, reports, topk
+from reviewlens.operators import cleaning, enrich, features, findings, reports, text_model, topk
 from reviewlens.plans import suites
 from reviewlens.schema import CLEAN_SCHEMA
 from reviewlens.session import new_folder
@@ -336,3 +336,18 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_folder(spark, "full-report")
     products = read_optional_table(spark, base_dir, "products")
     return suites.run_full_report(spark, read_reviews(spark, base_dir), products, out)
+
+
+# ------------------------------------------------------------------- model
+
+
+def sentiment_text_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every clean review with its label and the label predicted from text."""
+    predicted, _ = text_model.sentiment_text_model(clean_review_set(spark, base_dir))
+    return predicted.select(*text_model.OUTPUT_COLUMNS)
+
+
+def sentiment_model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out agreement and Negative recall of the text sentiment model."""
+    predicted, _ = text_model.sentiment_text_model(clean_review_set(spark, base_dir))
+    return text_model.evaluate(predicted)
