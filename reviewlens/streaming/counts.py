@@ -39,6 +39,46 @@ from reviewlens.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 
+# Bytes of input per state partition when sizing a new stream's state.
+STATE_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under ``folder`` on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a new stream: one per 128 MB of expected input,
+    at most the session's shuffle partitions.
+
+    A stream's state partition count is fixed when it first starts, and
+    every micro-batch pays a fixed cost per state partition, so a small feed
+    should not get as many as a large batch job.
+    """
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-input_bytes // STATE_BYTES_PER_PARTITION)))
+
+
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` for its stateful operators.
+
+    The stream copies the session settings when it starts, so the setting is
+    changed only around ``start``.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
 
 def review_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Raw review records arriving as Parquet files in ``folder``."""
@@ -71,7 +111,11 @@ def _store_updates(path: str):
 
 
 def start_running_counts(
-    counts: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
+    counts: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation, storing changed groups per micro-batch."""
     writer = (
@@ -80,7 +124,7 @@ def start_running_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(counts.sparkSession, writer, state_partitions)
 
 
 def read_running_counts(

@@ -33,7 +33,13 @@ from reviewlens.functions.columns import is_nonblank_text, is_valid_rating
 from reviewlens.operators.cleaning import AUDIT_STEPS, fill_helpful_votes, with_derived_columns
 from reviewlens.schema import CLEAN_COLUMNS
 from reviewlens.sources.review_files import RECORD_EXCLUDED, parse_review_lines
-from reviewlens.streaming.counts import BATCH_COLUMN, run_to_completion
+from reviewlens.streaming.counts import (
+    BATCH_COLUMN,
+    folder_bytes,
+    run_to_completion,
+    start_with_partitions,
+    state_partitions_for,
+)
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,13 @@ def _partitioned(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def start_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, available_now: bool = True) -> list[StreamingQuery]:
+def start_ingest(
+    spark: SparkSession,
+    inbox: str,
+    paths: IngestPaths,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
     """Start the clean and arrivals queries over ``inbox``."""
     parsed = inbox_stream(spark, inbox)
     record_columns = [c for c in parsed.columns if c not in RECORD_EXCLUDED]
@@ -116,7 +128,7 @@ def start_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, available_
     def start(df: DataFrame, sink, name: str) -> StreamingQuery:
         writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint(name))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return start_with_partitions(spark, writer, state_partitions)
 
     # Records carry the file they came in; it is kept from the first copy
     # but is not part of what makes two records equal.
@@ -124,9 +136,15 @@ def start_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, available_
     return [start(distinct, store_clean, "clean"), start(parsed, store_arrivals, "arrivals")]
 
 
-def run_ingest(spark: SparkSession, inbox: str, paths: IngestPaths) -> None:
-    """Process every file now in the inbox, then stop."""
-    for query in start_ingest(spark, inbox, paths):
+def run_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, state_partitions: int | None = None) -> None:
+    """Process every file now in the inbox, then stop.
+
+    Without ``state_partitions``, a new stream sizes its state by the bytes
+    now in the inbox.
+    """
+    if state_partitions is None:
+        state_partitions = state_partitions_for(spark, folder_bytes(spark, inbox))
+    for query in start_ingest(spark, inbox, paths, state_partitions=state_partitions):
         run_to_completion(query)
 
 
