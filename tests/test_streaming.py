@@ -56,13 +56,6 @@ def test_ingest_resumes_and_drops_records_resent_later(spark, tmp_path):
     assert audit[("f2.JSONL", "text")] == (2, 1)
 
 
-def _feed_file(spark, folder, rows, name, stamp):
-    path = os.path.join(folder, name)
-    spark.createDataFrame(rows, REVIEW_SCHEMA).coalesce(1).write.parquet(path)
-    for f in os.listdir(path):
-        if f.endswith(".parquet"):
-            os.utime(os.path.join(path, f), (stamp, stamp))
-    return path
 
 
 def test_running_counts_match_batch_after_restart(spark, tmp_path):
