@@ -161,18 +161,25 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 class AuditedClean:
-    """Cleaning with the audit counted by the same job that stores the result.
+    """Cleaning with the profile and audit counted by the job that stores it.
 
     ``clean`` is the cleaned DataFrame; once an action has run it (typically
-    the write of the clean set), ``audit(spark)`` returns the three audit rows
-    without reading the data again.
+    the write of the clean set), ``profile``, ``null_profile`` and ``audit``
+    return their rows without reading the data again, so stage one reads the
+    raw table once.
     """
 
     def __init__(self, raw: DataFrame):
         self._entering = Observation("rows_entering")
         self._after = Observation("rows_after_dedup")
         rated = is_valid_rating("rating")
-        counted_in = raw.observe(self._entering, F.count(F.lit(1)).alias("rows_in"))
+        self.columns = list(raw.columns)
+        self.types = [f.dataType.simpleString() for f in raw.schema.fields]
+        counted_in = raw.observe(
+            self._entering,
+            F.count(F.lit(1)).alias("rows_in"),
+            *[F.count_if(F.col(c).isNull()).alias(f"nulls:{c}") for c in raw.columns],
+        )
         distinct = drop_duplicate_reviews(counted_in).observe(
             self._after,
             F.count(F.lit(1)).alias("rows_distinct"),
@@ -191,6 +198,21 @@ class AuditedClean:
         got.update(self._after.get)
         return got
 
+    def profile(self, spark) -> DataFrame:
+        """The raw table's row count, column count, names and types."""
+        return spark.createDataFrame(
+            [(self.counts()["rows_in"], len(self.columns), self.columns, self.types)],
+            "row_count bigint, column_count int, column_names array<string>, column_types array<string>",
+        )
+
+    def null_profile(self, spark) -> DataFrame:
+        """Nulls per raw column, counted while the clean set was written."""
+        c = self.counts()
+        return spark.createDataFrame(
+            [tuple(c[f"nulls:{name}"] for name in self.columns)],
+            T.StructType([T.StructField(name, T.LongType()) for name in self.columns]),
+        )
+
     def audit(self, spark) -> DataFrame:
         c = self.counts()
         steps = list(zip(AUDIT_STEPS,

@@ -133,26 +133,16 @@ def run_cleaning(
 ) -> str:
     """Stage one. Returns the path of the stored clean set (Parquet)."""
     stage = "cleaning"
-    profile_row = raw.agg(
-        F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in raw.columns]
-    ).first()
-    profile = spark.createDataFrame(
-        [(profile_row["__rows"], len(raw.columns), list(raw.columns),
-          [f.dataType.simpleString() for f in raw.schema.fields])],
-        "row_count bigint, column_count int, column_names array<string>, column_types array<string>",
-    )
-    nulls = spark.createDataFrame(
-        [tuple(profile_row[c] for c in raw.columns)],
-        T.StructType([T.StructField(c, T.LongType()) for c in raw.columns]),
-    )
-    store_result(profile, os.path.join(out_root, "dataset_profile"), "dataset_profile", stage, manifest)
-    store_result(nulls, os.path.join(out_root, "null_profile"), "null_profile", stage, manifest)
-
     audited = cleaning.AuditedClean(raw)
     clean_path = os.path.join(out_root, "clean_reviews")
     sinks.write_parquet(audited.clean, clean_path)
     manifest.add(stage, "clean_reviews", "stored", audited.counts()["rows_clean"], clean_path)
-    store_result(audited.audit(spark), os.path.join(out_root, "cleaning_audit"), "cleaning_audit", stage, manifest)
+    for name, table in (
+        ("dataset_profile", audited.profile(spark)),
+        ("null_profile", audited.null_profile(spark)),
+        ("cleaning_audit", audited.audit(spark)),
+    ):
+        store_result(table, os.path.join(out_root, name), name, stage, manifest)
     if jsonl:
         jsonl_path = os.path.join(out_root, "clean_reviews_jsonl")
         sinks.write_jsonl(spark.read.parquet(clean_path), jsonl_path)

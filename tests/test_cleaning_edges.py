@@ -157,3 +157,10 @@ def test_prepare_report_input_handles_mixed_time_types(spark):
 def test_prepare_report_input_backfills_length_with_zero_for_null_text(spark):
     df = spark.createDataFrame([("abc",), (None,)], "text string")
     assert [r.review_length for r in features.prepare_report_input(df).collect()] == [3, 0]
+
+
+def test_profiles_counted_while_writing_match_separate_jobs(spark, raw, tmp_path):
+    audited = cleaning.AuditedClean(raw)
+    audited.clean.write.parquet(str(tmp_path / "clean2"))
+    assert audited.null_profile(spark).collect() == cleaning.null_profile(raw).collect()
+    assert audited.profile(spark).collect() == cleaning.dataset_profile(raw).collect()
