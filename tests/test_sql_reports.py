@@ -1,0 +1,44 @@
+"""Each report's SQL form over the ``reviews`` view equals its DataFrame form."""
+
+import pytest
+
+from reviewlens.operators import reports, topk
+from reviewlens.plans import queries, sql_reports
+
+PAIRS = [
+    ("sql_total_reviews", reports.total_reviews),
+    ("sql_average_rating", reports.average_rating),
+    ("sql_rating_distribution", reports.rating_distribution),
+    ("sql_verified_purchase", reports.verified_purchase_breakdown),
+    ("sql_high_ratings", reports.high_ratings),
+    ("sql_low_ratings", reports.low_ratings),
+    ("sql_product_analysis", lambda df: topk.top_product_statistics(df, 100, "parent_asin")),
+    ("sql_review_length", reports.review_length_statistics),
+    ("sql_length_rating", reports.length_by_rating),
+    ("sql_year_analysis", reports.year_analysis),
+    ("sql_month_analysis", reports.month_analysis),
+    ("sql_top_products", lambda df: topk.top_products(df, 100, "asin")),
+    ("sql_verified_analysis", reports.verified_vs_nonverified),
+]
+
+
+@pytest.fixture(scope="module")
+def clean(spark, sf001):
+    df = queries.clean_review_set(spark, sf001).cache()
+    sql_reports.register_reviews(df)
+    return df
+
+
+@pytest.mark.parametrize("name,report", PAIRS, ids=[p[0] for p in PAIRS])
+def test_sql_form_equals_dataframe_form(spark, clean, name, report):
+    got = sql_reports.run_sql_report(spark, name)
+    expected = report(clean)
+    assert got.columns == expected.columns
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_sql_helpful_reviews_matches_top_rows(spark, clean):
+    got = sql_reports.run_sql_report(spark, "sql_helpful_reviews")
+    expected = topk.most_helpful_rows(clean)
+    cols = expected.columns
+    assert [tuple(r) for r in got.select(*cols).collect()] == [tuple(r) for r in expected.collect()]
