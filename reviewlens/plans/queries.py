@@ -9,6 +9,8 @@ suites store the clean set once and read it back (see ``plans.suites``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, text_model, topk
@@ -24,16 +26,31 @@ from reviewlens.sources.tables import (
 )
 
 
+log = logging.getLogger(__name__)
+
+
 def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean reviews of ``base_dir``'s raw review table."""
     return cleaning.clean_reviews(read_reviews(spark, base_dir))
 
 
+def stored_csv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    """Store ``result`` as CSV with a header in a fresh folder and return the
+    stored rows, read back with the result's own schema."""
+    path = new_folder(spark, name)
+    sinks.write_csv(result, path, single_file=name in suites.BOUNDED)
+    return sinks.read_csv(spark, path, result.schema)
+
+
 # ----------------------------------------------------------- raw and clean
 
 
 def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_review_set(spark, base_dir)
+    """Stage one: profile the raw reviews, clean them, audit each step and
+    store the clean set (overwriting); returns the stored clean set."""
+    out = new_folder(spark, "clean-reviews")
+    clean_path = suites.run_cleaning(spark, read_reviews(spark, base_dir), out, suites.Manifest())
+    return spark.read.parquet(clean_path)
 
 
 def drop_duplicate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,11 +73,11 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.total_reviews(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "total_reviews", reports.total_reviews(clean_review_set(spark, base_dir)))
 
 
 def average_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.average_rating(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "average_rating", reports.average_rating(clean_review_set(spark, base_dir)))
 
 
 def rating_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,19 +85,19 @@ def rating_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rating_distribution(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "rating_distribution", reports.rating_distribution(clean_review_set(spark, base_dir)))
 
 
 def high_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.high_ratings(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "high_ratings", reports.high_ratings(clean_review_set(spark, base_dir)))
 
 
 def low_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.low_ratings(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "low_ratings", reports.low_ratings(clean_review_set(spark, base_dir)))
 
 
 def verified_purchase_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.verified_purchase_breakdown(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "verified_purchase_breakdown", reports.verified_purchase_breakdown(clean_review_set(spark, base_dir)))
 
 
 def helpful_vote_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +105,7 @@ def helpful_vote_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sentiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sentiment_summary(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "sentiment_summary", reports.sentiment_summary(clean_review_set(spark, base_dir)))
 
 
 def high_rated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +121,7 @@ def product_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.product_performance(clean_review_set(spark, base_dir), "asin")
+    return stored_csv(spark, "product_performance", reports.product_performance(clean_review_set(spark, base_dir), "asin"))
 
 
 def parent_variant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,19 +133,19 @@ def product_yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_length_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.review_length_statistics(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "review_length_statistics", reports.review_length_statistics(clean_review_set(spark, base_dir)))
 
 
 def length_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.length_by_rating(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "length_by_rating", reports.length_by_rating(clean_review_set(spark, base_dir)))
 
 
 def review_length_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.review_length_analysis(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "review_length_analysis", reports.review_length_analysis(clean_review_set(spark, base_dir)))
 
 
 def helpfulness_by_review_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.helpfulness_by_review_length(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "helpfulness_by_review_length", reports.helpfulness_by_review_length(clean_review_set(spark, base_dir)))
 
 
 def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +153,7 @@ def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def verified_vs_nonverified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.verified_vs_nonverified(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "verified_vs_nonverified", reports.verified_vs_nonverified(clean_review_set(spark, base_dir)))
 
 
 def verified_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,23 +161,23 @@ def verified_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.year_analysis(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "year_analysis", reports.year_analysis(clean_review_set(spark, base_dir)))
 
 
 def month_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.month_analysis(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "month_analysis", reports.month_analysis(clean_review_set(spark, base_dir)))
 
 
 def review_trends_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.review_trends_year(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "review_trends_year", reports.review_trends_year(clean_review_set(spark, base_dir)))
 
 
 def review_trends_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.review_trends_month(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "review_trends_month", reports.review_trends_month(clean_review_set(spark, base_dir)))
 
 
 def review_trends_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.review_trends_year_month(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "review_trends_year_month", reports.review_trends_year_month(clean_review_set(spark, base_dir)))
 
 
 def monthly_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,19 +192,19 @@ def approx_products_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_product_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.top_product_statistics(clean_review_set(spark, base_dir), 100, "parent_asin")
+    return stored_csv(spark, "top_product_statistics", topk.top_product_statistics(clean_review_set(spark, base_dir), 100, "parent_asin"))
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.top_products(clean_review_set(spark, base_dir), 100, "asin")
+    return stored_csv(spark, "top_products", topk.top_products(clean_review_set(spark, base_dir), 100, "asin"))
 
 
 def most_helpful_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.most_helpful_rows(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "most_helpful_rows", topk.most_helpful_rows(clean_review_set(spark, base_dir)))
 
 
 def most_helpful_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.most_helpful_reviews(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "most_helpful_reviews", topk.most_helpful_reviews(clean_review_set(spark, base_dir)))
 
 
 def review_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +212,7 @@ def review_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def processed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.processed_summary(clean_review_set(spark, base_dir))
+    return stored_csv(spark, "processed_summary", topk.processed_summary(clean_review_set(spark, base_dir)))
 
 
 # ------------------------------------------------------ delivered files
@@ -216,8 +233,11 @@ def scan_review_folder(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = review_files.parse_review_lines(inbox_lines(spark, base_dir))
-    return cleaning.clean_review_records(parsed)
+    """Stage one for the delivered files in the inbox: parse, count
+    unparseable lines, clean, audit and store; returns the stored clean set."""
+    out = new_folder(spark, "ingest")
+    clean_path = suites.run_file_ingest(spark, read_review_lines(spark, base_dir), out, suites.Manifest())
+    return spark.read.parquet(clean_path)
 
 
 def prepare_report_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,8 +362,13 @@ def full_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sentiment_text_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every clean review with its label and the label predicted from text."""
+    """Every clean review with its label and the label predicted from text.
+
+    The held-out agreement and Negative recall are stored as CSV and logged.
+    """
     predicted, _ = text_model.sentiment_text_model(clean_review_set(spark, base_dir))
+    quality = stored_csv(spark, "sentiment_model_quality", text_model.evaluate(predicted)).first()
+    log.info("sentiment model on held-out rows: %s", quality.asDict() if quality else None)
     return predicted.select(*text_model.OUTPUT_COLUMNS)
 
 

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, topk
-from reviewlens.schema import MissingColumnsError
-from reviewlens.sources import saved_results, sinks
+from reviewlens.schema import CLEAN_COLUMNS, MissingColumnsError
+from reviewlens.sources import review_files, saved_results, sinks
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -129,13 +129,23 @@ def _run_reports(reviews: DataFrame, table: dict, root: str, stage: str, manifes
 
 
 def run_cleaning(
-    spark: SparkSession, raw: DataFrame, out_root: str, manifest: Manifest, jsonl: bool = False
+    spark: SparkSession,
+    raw: DataFrame,
+    out_root: str,
+    manifest: Manifest,
+    jsonl: bool = False,
+    columns: list[str] | None = None,
 ) -> str:
-    """Stage one. Returns the path of the stored clean set (Parquet)."""
+    """Stage one. Returns the path of the stored clean set (Parquet).
+
+    ``columns`` narrows the stored set (after duplicates are judged on every
+    input column).
+    """
     stage = "cleaning"
     audited = cleaning.AuditedClean(raw)
     clean_path = os.path.join(out_root, "clean_reviews")
-    sinks.write_parquet(audited.clean, clean_path)
+    clean = audited.clean.select(*columns) if columns else audited.clean
+    sinks.write_parquet(clean, clean_path)
     manifest.add(stage, "clean_reviews", "stored", audited.counts()["rows_clean"], clean_path)
     for name, table in (
         ("dataset_profile", audited.profile(spark)),
@@ -150,6 +160,24 @@ def run_cleaning(
     return clean_path
 
 
+def run_file_ingest(
+    spark: SparkSession, lines: DataFrame, out_root: str, manifest: Manifest, folder: str = "incoming"
+) -> str:
+    """Stage one for delivered files: keep the inbox files (failing when there
+    are none), parse their lines, count unparseable ones, then clean, audit
+    and store like raw reviews. Returns the path of the stored clean set."""
+    chosen = review_files.require_files(review_files.select_inbox_files(lines, folder), f"{folder}/")
+    unparseable = Observation("unparseable_lines")
+    parsed = review_files.parse_review_lines(chosen).observe(
+        unparseable, F.count_if(F.col("corrupt_record").isNotNull()).alias("lines")
+    )
+    clean_path = run_cleaning(
+        spark, review_files.records(parsed), out_root, manifest, columns=list(CLEAN_COLUMNS)
+    )
+    manifest.add("cleaning", "unparseable_lines", "counted", unparseable.get.get("lines"))
+    return clean_path
+
+
 def run_rating_reports(spark: SparkSession, clean_path: str, out_root: str, manifest: Manifest) -> None:
     """Stage two over the stored clean set."""
     clean = spark.read.parquet(clean_path)
