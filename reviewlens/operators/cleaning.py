@@ -232,3 +232,17 @@ def clean_review_records(parsed: DataFrame) -> DataFrame:
     and position are not part of it. The output has the clean columns only.
     """
     return clean_reviews(records(parsed)).select(*CLEAN_COLUMNS)
+
+
+def duplicate_groups(raw: DataFrame) -> DataFrame:
+    """Groups of raw rows equal in every column, with how many copies each
+    has, most copies first: where the feed repeats itself.
+
+    Copies are combined map-side, so a group holding a large share of the
+    rows costs one partial row per task.
+    """
+    keyed = raw.select(*_comparable_columns(raw))
+    groups = keyed.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return groups.select("asin", "user_id", "timestamp", "rating", "copies").orderBy(
+        F.desc("copies"), F.asc_nulls_first("asin"), F.asc_nulls_first("user_id"), F.asc_nulls_first("timestamp")
+    )

@@ -389,3 +389,37 @@ def approx_products_per_year(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("asin", rsd).cast("double").alias("estimated_products"))
         .orderBy("year")
     )
+
+
+# --------------------------------------------------------------- reviewers
+
+
+def reviewer_activity(clean: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, verified reviews and share, and mean rating.
+
+    A handful of very active reviewers can hold many rows; the partial
+    aggregate combines them map-side.
+    """
+    require(clean, "reviewer_activity", ["user_id", "rating", "verified_purchase"])
+    return (
+        clean.groupBy("user_id")
+        .agg(
+            review_count(),
+            F.count_if(F.coalesce(F.col("verified_purchase"), F.lit(False))).alias("verified_count"),
+            mean("rating").alias("average_rating"),
+        )
+        .withColumn("verified_share", round_half_up(F.col("verified_count") / F.col("review_count"), 4))
+        .orderBy(F.desc("review_count"), F.asc_nulls_first("user_id"))
+    )
+
+
+def product_rating_trend(clean: DataFrame) -> DataFrame:
+    """Per product variant and calendar month: reviews and mean rating."""
+    year, month = calendar(clean)
+    require(clean, "product_rating_trend", ["asin", "rating"])
+    return (
+        clean.select("asin", year, month, "rating")
+        .groupBy("asin", "year", "month")
+        .agg(review_count(), mean("rating").alias("average_rating"))
+        .orderBy(F.asc_nulls_first("asin"), F.asc_nulls_first("year"), F.asc_nulls_first("month"))
+    )

@@ -376,3 +376,18 @@ def sentiment_model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out agreement and Negative recall of the text sentiment model."""
     predicted, _ = text_model.sentiment_text_model(clean_review_set(spark, base_dir))
     return text_model.evaluate(predicted)
+
+
+# ------------------------------------------------------------ more reports
+
+
+def reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.reviewer_activity(clean_review_set(spark, base_dir))
+
+
+def product_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.product_rating_trend(clean_review_set(spark, base_dir))
+
+
+def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.duplicate_groups(read_reviews(spark, base_dir))

@@ -360,3 +360,22 @@ ENCODE_NESTED_COLUMNS_SQL = (
 )
 
 WRITE_CLEAN_JSONL_SQL = CLEAN_REVIEWS_SQL
+
+REVIEWER_ACTIVITY_SQL = _over_clean(
+    "SELECT user_id, count(*) AS review_count,"
+    " count(*) FILTER (WHERE verified_purchase) AS verified_count,"
+    f" {_mean('rating')} AS average_rating,"
+    f" {_ratio('count(*) FILTER (WHERE verified_purchase)', 'count(*)')} AS verified_share"
+    " FROM clean GROUP BY user_id"
+)
+
+PRODUCT_RATING_TREND_SQL = _over_clean(
+    "SELECT asin, review_year AS year, review_month AS month, count(*) AS review_count,"
+    f" {_mean('rating')} AS average_rating FROM clean GROUP BY 1, 2, 3"
+)
+
+DUPLICATE_GROUPS_SQL = (
+    'SELECT asin, user_id, "timestamp", rating, copies FROM ('
+    ' SELECT asin, parent_asin, rating, title, text, "timestamp", user_id, helpful_vote,'
+    ' verified_purchase, images, count(*) AS copies FROM reviews GROUP BY ALL HAVING count(*) > 1)'
+)

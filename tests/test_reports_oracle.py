@@ -44,6 +44,9 @@ CASES = [
     ("most_helpful_rows", sql.MOST_HELPFUL_ROWS_SQL),
     ("most_helpful_reviews", sql.MOST_HELPFUL_REVIEWS_SQL),
     ("processed_summary", sql.PROCESSED_SUMMARY_SQL),
+    ("reviewer_activity", sql.REVIEWER_ACTIVITY_SQL),
+    ("product_rating_trend", sql.PRODUCT_RATING_TREND_SQL),
+    ("duplicate_groups", sql.DUPLICATE_GROUPS_SQL),
 ]
 
 
