@@ -379,3 +379,15 @@ DUPLICATE_GROUPS_SQL = (
     ' SELECT asin, parent_asin, rating, title, text, "timestamp", user_id, helpful_vote,'
     ' verified_purchase, images, count(*) AS copies FROM reviews GROUP BY ALL HAVING count(*) > 1)'
 )
+
+WRITE_RESULT_CSV_SQL = MOST_HELPFUL_REVIEWS_SQL
+
+DATASET_PROFILE_SQL = """
+SELECT count(*) AS row_count, CAST(10 AS INTEGER) AS column_count,
+       ['asin', 'parent_asin', 'rating', 'title', 'text', 'timestamp', 'user_id', 'helpful_vote',
+        'verified_purchase', 'images'] AS column_names,
+       ['string', 'string', 'double', 'string', 'string', 'bigint', 'string', 'bigint', 'boolean',
+        'array<struct<small_image_url:string,medium_image_url:string,large_image_url:string,attachment_type:string>>']
+         AS column_types
+FROM reviews
+"""

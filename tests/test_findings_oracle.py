@@ -17,6 +17,8 @@ CASES = [
     ("helpful_rating_distribution", sql.HELPFUL_RATING_DISTRIBUTION_SQL),
     ("encode_nested_columns", sql.ENCODE_NESTED_COLUMNS_SQL),
     ("write_clean_jsonl", sql.WRITE_CLEAN_JSONL_SQL),
+    ("write_result_csv", sql.WRITE_RESULT_CSV_SQL),
+    ("dataset_profile", sql.DATASET_PROFILE_SQL),
 ]
 
 
