@@ -9,10 +9,10 @@ times costs one entry per task.
 
 The review-to-metadata join is left to the planner: adaptive execution
 broadcasts the metadata when its measured size allows and otherwise uses a
-sort-merge join whose skewed partitions (a very popular product, or reviews
-with no product id) it splits. Reports that only need group totals aggregate
-the reviews per product first and join those totals, so the join carries one
-row per product instead of one per review.
+sort-merge join whose skewed partitions (a very popular product) it splits.
+Reviews with no product id never enter the join. Reports that only need group
+totals aggregate the reviews per product first and join those totals, so the
+join carries one row per product instead of one per review.
 """
 
 from __future__ import annotations
@@ -55,11 +55,22 @@ def unique_metadata(products: DataFrame) -> DataFrame:
 
 def enrich_with_metadata(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean review with its product's metadata columns (null when the
-    product id is null or has no metadata row)."""
+    product id is null or has no metadata row).
+
+    Reviews without a product id cannot match, so they bypass the join
+    instead of all landing in one shuffle partition; the two parts are
+    unioned back.
+    """
     meta = unique_metadata(products)
     names = metadata_columns(products)
     renamed = meta.select(META_KEY, *[F.col(c).alias(n) for c, n in names.items()])
-    return clean.join(renamed, on=META_KEY, how="left").select(*clean.columns, *names.values())
+    keyed = clean.where(F.col(META_KEY).isNotNull())
+    matched = keyed.join(renamed, on=META_KEY, how="left").select(*clean.columns, *names.values())
+    types = {f.name: f.dataType for f in renamed.schema.fields}
+    unkeyed = clean.where(F.col(META_KEY).isNull()).select(
+        *clean.columns, *[F.lit(None).cast(types[n]).alias(n) for n in names.values()]
+    )
+    return matched.unionByName(unkeyed)
 
 
 def reviews_without_metadata(clean: DataFrame, products: DataFrame) -> DataFrame:
