@@ -84,7 +84,7 @@ def most_helpful_reviews(clean: DataFrame, k: int = 20) -> DataFrame:
 def review_preview(clean: DataFrame, k: int = 10, columns=PREVIEW_COLUMNS) -> DataFrame:
     """Up to k clean rows projected onto the preview columns, text in full.
 
-    Which rows is not part of the contract of a preview, so this is a plain
+    A preview promises no particular rows, so this is a plain
     limit: Spark stops reading once it has k rows.
     """
     return clean.select(*present(clean, columns)).limit(k)
