@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +119,37 @@ def store_result(df: DataFrame, path: str, name: str, stage: str, manifest: Mani
     manifest.add(stage, name, "stored", seen.get.get("rows"), path)
 
 
-def _run_reports(reviews: DataFrame, table: dict, root: str, stage: str, manifest: Manifest) -> None:
+def _run_reports(
+    reviews: DataFrame, table: dict, root: str, stage: str, manifest: Manifest, parallel: int = 4
+) -> None:
+    """Build and store every report of ``table``.
+
+    Reports are independent jobs over the same stored input, so up to
+    ``parallel`` of them are submitted at once from driver threads; Spark
+    schedules their tasks side by side, which keeps executors busy while
+    small reports finish. Manifest rows keep the table's order.
+    """
+    built: list[tuple[str, DataFrame | None, str | None]] = []
     for name, build in table.items():
         try:
-            result = build(reviews)
+            built.append((name, build(reviews), None))
         except MissingColumnsError as err:
-            manifest.add(stage, name, "skipped", detail=str(err))
-            continue
-        store_result(result, os.path.join(root, name), name, stage, manifest)
+            built.append((name, None, str(err)))
+
+    def store(item) -> Manifest:
+        name, result, _ = item
+        local = Manifest()
+        store_result(result, os.path.join(root, name), name, stage, local)
+        return local
+
+    todo = [item for item in built if item[1] is not None]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        stored = dict(zip([item[0] for item in todo], pool.map(store, todo)))
+    for name, result, reason in built:
+        if result is None:
+            manifest.add(stage, name, "skipped", detail=reason)
+        else:
+            manifest.rows.extend(stored[name].rows)
 
 
 def run_cleaning(
