@@ -3,6 +3,7 @@ the most-common-label baseline on held-out rows."""
 
 import os
 
+import pytest
 from fixtures import edge_reviews
 from pyspark.sql import functions as F
 
@@ -46,3 +47,22 @@ def test_text_model_beats_baseline_on_held_out_rows(spark, sf001):
     assert quality.agreement >= quality.majority_baseline
     assert quality.negative_recall >= 0.5
     assert set(model.labels) == {"Positive", "Neutral", "Negative"}
+
+
+def test_each_missing_column_gives_a_report_or_a_named_skip(spark):
+    from reviewlens.operators import cleaning, features
+    from reviewlens.schema import CLEAN_COLUMNS, MissingColumnsError
+
+    clean = cleaning.clean_reviews(edge_reviews(spark))
+    for dropped in CLEAN_COLUMNS:
+        narrowed = clean.drop(dropped)
+        for table in (suites.RATING_REPORTS, suites.PRODUCT_REPORTS):
+            for name, build in table.items():
+                source = features.prepare_report_input(narrowed) if table is suites.PRODUCT_REPORTS else narrowed
+                try:
+                    result = build(source)
+                except MissingColumnsError:
+                    continue
+                assert result.schema is not None, (dropped, name)
+    with pytest.raises(MissingColumnsError):
+        suites.RATING_REPORTS["average_rating"](clean.drop("rating"))
