@@ -10,6 +10,7 @@ suites store the clean set once and read it back (see ``plans.suites``).
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from reviewlens.session import new_folder
 from reviewlens.sources import review_files, sinks
 from reviewlens.sources.tables import (
     read_optional_table,
+    table_path,
     read_products,
     read_review_lines,
     read_reviews,
@@ -29,9 +31,39 @@ from reviewlens.sources.tables import (
 log = logging.getLogger(__name__)
 
 
+_stored_clean: dict[tuple, str] = {}
+_stored_clean_lock = threading.Lock()
+
+
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """A cheap version stamp of a stored table: total bytes, file count and
+    the latest modification time of the path itself (any Hadoop file
+    system). Rewriting or adding files changes it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return (int(summary.getLength()), int(summary.getFileCount()),
+            int(fs.getFileStatus(hpath).getModificationTime()))
+
+
 def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean reviews of ``base_dir``'s raw review table."""
-    return cleaning.clean_reviews(read_reviews(spark, base_dir))
+    """The clean reviews of ``base_dir``'s raw review table.
+
+    The whole-row duplicate removal shuffles every column, so the clean set
+    is computed once per version of the raw table within an application,
+    stored as Parquet in the work folder, and read back by every later job:
+    reports then read only the columns they need.
+    """
+    source = table_path(base_dir, "reviews")
+    key = (spark.sparkContext.applicationId, source, input_version(spark, source))
+    with _stored_clean_lock:
+        path = _stored_clean.get(key)
+        if path is None:
+            path = new_folder(spark, "clean-set")
+            sinks.write_parquet(cleaning.clean_reviews(read_reviews(spark, base_dir)), path)
+            _stored_clean[key] = path
+    return spark.read.parquet(path)
 
 
 def stored_csv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:

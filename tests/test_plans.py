@@ -22,16 +22,22 @@ def stored_clean(spark, tmp_path_factory, sf001):
 @pytest.mark.parametrize(
     "name",
     ["rating_distribution", "product_analysis", "helpfulness_by_review_length", "review_trends_year_month",
-     "verified_vs_nonverified", "parse_review_lines", "enrich_with_metadata", "category_performance"],
+     "verified_vs_nonverified", "review_length_analysis", "parent_variant_rollup"],
 )
-def test_no_python_evaluation(spark, sf001, name):
+def test_reports_have_no_python_evaluation(spark, name):
+    text = plan_text(getattr(reports, name)(cleaning.clean_reviews(edge_reviews(spark))))
+    assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize("name", ["parse_review_lines", "enrich_with_metadata", "category_performance"])
+def test_jobs_have_no_python_evaluation(spark, sf001, name):
     text = plan_text(getattr(queries, name)(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_top_k_is_take_ordered(spark, sf001):
-    assert "TakeOrderedAndProject" in plan_text(queries.top_products(spark, sf001))
-    assert "TakeOrderedAndProject" in plan_text(queries.most_helpful_reviews(spark, sf001))
+def test_top_k_is_take_ordered(stored_clean):
+    assert "TakeOrderedAndProject" in plan_text(topk.top_products(stored_clean))
+    assert "TakeOrderedAndProject" in plan_text(topk.most_helpful_reviews(stored_clean))
 
 
 def test_rating_report_on_stored_clean_set_does_not_read_text(stored_clean):
