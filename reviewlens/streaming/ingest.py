@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +42,9 @@ from reviewlens.streaming.counts import (
 )
 
 
+ARRIVALS_FILES_PER_BATCH = 1000
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Where a continuous ingest keeps its output and progress."""
@@ -64,14 +67,16 @@ class IngestPaths:
         return os.path.join(self.root, "_checkpoints", name)
 
 
-def inbox_stream(spark: SparkSession, inbox: str, suffix: str = ".jsonl") -> DataFrame:
-    """Parsed lines of the review files arriving directly in ``inbox``, one
-    file per micro-batch."""
+def inbox_stream(
+    spark: SparkSession, inbox: str, suffix: str = ".jsonl", files_per_batch: int = 1
+) -> DataFrame:
+    """Parsed lines of the review files arriving directly in ``inbox``,
+    ``files_per_batch`` files per micro-batch in arrival order."""
     glob = "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix)
     lines = (
         spark.readStream.format("text")
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .load(inbox)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -83,13 +88,9 @@ def inbox_stream(spark: SparkSession, inbox: str, suffix: str = ".jsonl") -> Dat
 
 
 def _partitioned(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+    """Write one micro-batch into its own partition folder, replacing it when
+    the batch is replayed after a failure."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def start_ingest(
@@ -104,23 +105,32 @@ def start_ingest(
     record_columns = [c for c in parsed.columns if c not in RECORD_EXCLUDED]
 
     def store_clean(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # One job per arrival: the survivor counts are observed while the
+        # clean rows are written.
         rated = is_valid_rating("rating")
         texted = is_nonblank_text("text")
-        survivors = batch.groupBy("file_name").agg(
+        seen = Observation(f"arrival-{batch_id}")
+        observed = batch.observe(
+            seen,
+            F.max("file_name").alias("file_name"),
             F.count(F.lit(1)).alias("rows_distinct"),
             F.count_if(rated).alias("rows_rated"),
             F.count_if(rated & texted).alias("rows_clean"),
         )
-        _partitioned(survivors, batch_id, paths.survivors)
         clean = (
-            batch.where(rated & texted)
+            observed.where(rated & texted)
             .transform(fill_helpful_votes)
             .transform(with_derived_columns)
             .select(*CLEAN_COLUMNS)
         )
         _partitioned(clean, batch_id, paths.clean)
-        batch.unpersist()
+        counts = seen.get
+        if counts.get("file_name") is not None:
+            survivors = spark.createDataFrame(
+                [(counts["file_name"], counts["rows_distinct"], counts["rows_rated"], counts["rows_clean"])],
+                "file_name string, rows_distinct bigint, rows_rated bigint, rows_clean bigint",
+            )
+            _partitioned(survivors, batch_id, paths.survivors)
 
     def store_arrivals(batch: DataFrame, batch_id: int) -> None:
         _partitioned(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_in")), batch_id, paths.arrivals)
@@ -133,7 +143,9 @@ def start_ingest(
     # Records carry the file they came in; it is kept from the first copy
     # but is not part of what makes two records equal.
     distinct = parsed.dropDuplicates(record_columns)
-    return [start(distinct, store_clean, "clean"), start(parsed, store_arrivals, "arrivals")]
+    # Line counts per file do not depend on how files are batched.
+    arrivals = inbox_stream(spark, inbox, files_per_batch=ARRIVALS_FILES_PER_BATCH)
+    return [start(distinct, store_clean, "clean"), start(arrivals, store_arrivals, "arrivals")]
 
 
 def run_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, state_partitions: int | None = None) -> None:
