@@ -9,7 +9,7 @@ from fixtures import edge_reviews
 from pyspark.sql import functions as F
 
 from reviewlens.operators import cleaning, topk
-from reviewlens.schema import CLEAN_SCHEMA, SUMMARY_COLUMNS
+from reviewlens.schema import CLEAN_SCHEMA, REVIEW_SCHEMA, SUMMARY_COLUMNS
 from reviewlens.sources import review_files, saved_results, sinks
 
 LINES = [
@@ -176,3 +176,25 @@ def test_summary_fallback(spark, tmp_path):
     assert log.used[0][0] == "processed_summary"
     with pytest.raises(saved_results.NoReportInputError):
         saved_results.read_report_input(spark, str(tmp_path / "no"), str(tmp_path / "none"), log)
+
+
+def test_read_review_folder_fails_without_files(spark, tmp_path):
+    with pytest.raises(review_files.NoReviewFilesError):
+        review_files.read_review_folder(spark, str(tmp_path / "missing"))
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "notes.txt").write_text("x\n")
+    with pytest.raises(review_files.NoReviewFilesError):
+        review_files.read_review_folder(spark, str(tmp_path / "empty"))
+
+
+def test_read_review_json_keeps_malformed_lines_for_the_audit(spark, tmp_path):
+    path = tmp_path / "raw.jsonl"
+    # made-up review lines, one of them cut off
+    path.write_text('{"rating": 5.0, "text": "ok", "extra": 1}\n{"rating": 4.0, "text": "cut\n{"rating": 5.0, "text": "ok", "extra": 1}\n')
+    raw = review_files.read_review_json(spark, str(path)).cache()
+    assert "extra" in raw.columns and "_corrupt_record" in raw.columns
+    audit = {r.step: (r.rows_before, r.rows_after) for r in cleaning.cleaning_audit(raw.drop("_corrupt_record")).collect()}
+    assert audit["duplicates"] == (3, 2) and audit["rating"] == (2, 1)
+    typed = review_files.read_review_json(spark, str(path), schema=REVIEW_SCHEMA)
+    bad = typed.select("rating", "_corrupt_record").where("_corrupt_record is not null").collect()
+    assert len(bad) == 1 and bad[0].rating is None
