@@ -101,3 +101,34 @@ def test_daily_counts_drop_rows_behind_the_cutoff(spark, tmp_path):
     run()
     got = {str(r.day): r.review_count for r in counts.read_daily_counts(spark, out + "/c").collect()}
     assert got == {"2021-02-01": 1, "2021-03-12": 1, "2021-03-13": 1}
+
+
+def test_replayed_batch_after_a_crash_is_not_stored_twice(spark, tmp_path):
+    inbox = tmp_path / "incoming"
+    inbox.mkdir()
+    _write(inbox / "f1.jsonl", FILE_1, 1_700_000_000)
+    _write(inbox / "f2.jsonl", FILE_2, 1_700_000_100)
+    paths = ingest.IngestPaths(str(tmp_path / "out"))
+    ingest.run_ingest(spark, str(inbox), paths, state_partitions=2)
+    before = sorted(map(tuple, ingest.read_clean(spark, paths).select("asin", "text").collect()))
+
+    # As if the job died after writing its last batch but before committing it.
+    for name in ("clean", "arrivals"):
+        commits = tmp_path / "out" / "_checkpoints" / name / "commits"
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()
+        checksum = commits / f".{last.name}.crc"
+        if checksum.exists():
+            checksum.unlink()
+    ingest.run_ingest(spark, str(inbox), paths, state_partitions=2)
+    after = sorted(map(tuple, ingest.read_clean(spark, paths).select("asin", "text").collect()))
+    assert after == before
+    audit = ingest.read_arrival_audit(spark, paths)
+    assert audit.where("step = 'duplicates'").count() == 2
+
+
+def test_state_partitions_grow_with_input_and_stop_at_the_session_setting(spark):
+    assert counts.state_partitions_for(spark, 0) == 1
+    assert counts.state_partitions_for(spark, 300 * 1024 * 1024) == 3
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert counts.state_partitions_for(spark, 10**15) == cap
