@@ -13,6 +13,7 @@ import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, text_model, topk
 from reviewlens.plans import suites
@@ -66,12 +67,19 @@ def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stored_csv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+def stored_csv(spark: SparkSession, name: str, result: DataFrame, order=()) -> DataFrame:
     """Store ``result`` as CSV with a header in a fresh folder and return the
-    stored rows, read back with the result's own schema."""
+    stored rows, read back with the result's own schema.
+
+    A bounded result is one file and reads back in written order; a larger
+    one is read from several files, so its presentation ``order`` is applied
+    again.
+    """
     path = new_folder(spark, name)
-    sinks.write_csv(result, path, single_file=name in suites.BOUNDED)
-    return sinks.read_csv(spark, path, result.schema)
+    bounded = name in suites.BOUNDED
+    sinks.write_csv(result, path, single_file=bounded)
+    stored = sinks.read_csv(spark, path, result.schema)
+    return stored.orderBy(*order) if order and not bounded else stored
 
 
 # ----------------------------------------------------------- raw and clean
@@ -153,7 +161,12 @@ def product_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "product_performance", reports.product_performance(clean_review_set(spark, base_dir), "asin"))
+    return stored_csv(
+        spark,
+        "product_performance",
+        reports.product_performance(clean_review_set(spark, base_dir), "asin"),
+        order=(F.desc("review_count"), F.asc("asin")),
+    )
 
 
 def parent_variant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

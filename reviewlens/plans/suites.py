@@ -43,8 +43,9 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-# Results whose size is bounded (a few rows, a top-k list or a capped
-# extract) are written as one file; the others keep their partitions.
+# Results whose size is bounded (a few rows, a top-k list, a capped extract,
+# or one row per calendar year or month) are written as one file; the others
+# keep their partitions.
 BOUNDED = {
     "total_reviews", "average_rating", "rating_statistics", "helpful_vote_statistics",
     "review_length_statistics", "review_length_analysis", "sentiment_summary",
@@ -52,7 +53,8 @@ BOUNDED = {
     "top_product_statistics", "top_products", "most_helpful_rows", "most_helpful_reviews",
     "processed_summary", "dataset_profile", "null_profile", "cleaning_audit",
     "rating_distribution", "high_ratings", "low_ratings", "length_by_rating",
-    "month_analysis", "review_trends_month",
+    "month_analysis", "review_trends_month", "year_analysis", "review_trends_year",
+    "review_trends_year_month", "sentiment_model_quality",
 }
 
 RATING_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -71,3 +71,12 @@ def test_metadata_jobs_match_reference_sql(spark, request, tables, name, referen
     base_dir = request.getfixturevalue(tables)
     df = getattr(queries, name)(spark, base_dir)
     assert_same_rows(df, reference, base_dir)
+
+
+def test_stored_results_keep_their_presentation_order(spark, sf001):
+    perf = [(r.review_count, r.asin) for r in queries.product_performance(spark, sf001).collect()]
+    assert perf == sorted(perf, key=lambda t: (-t[0], t[1] is not None, t[1] or ""))
+    years = [r.year for r in queries.year_analysis(spark, sf001).collect()]
+    assert years == sorted(years, key=lambda y: (y is not None, y or 0))
+    months = [(r.year, r.month) for r in queries.review_trends_year_month(spark, sf001).collect()]
+    assert months == sorted(months, key=lambda t: (t[0] is not None, t[0] or 0, t[1] is not None, t[1] or 0))
