@@ -1,9 +1,12 @@
 """Writing and reading back clean sets and result tables.
 
 Spark's own writers commit output atomically per job and raise write errors.
-Each writer replaces what its folder held before (overwrite mode). Readers
-take the schema of what was written, so no inference pass is needed and
-types survive the round trip.
+Writers never remove existing data: each writes into a folder that must not
+exist yet (jobs take a fresh one per run, see ``session.new_folder``), and
+writing where output already lies is an error. A rerun therefore replaces
+earlier output by writing a new folder, never by deleting a caller's path.
+Readers take the schema of what was written, so no inference pass is needed
+and types survive the round trip.
 
 CSV needs care to keep review text intact: quotes are escaped by doubling,
 quoted fields may span lines, and the writer must not trim leading or
@@ -21,6 +24,9 @@ from reviewlens.schema import CLEAN_SCHEMA
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
+# Fail rather than replace when the target already holds output.
+WRITE_MODE = "errorifexists"
+
 _CSV_WRITE = {
     "header": "true",
     "escape": '"',
@@ -62,7 +68,7 @@ def encode_nested_columns(df: DataFrame, suffix: str = "_json") -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header into ``path``, replacing it.
+    """Write ``df`` as CSV with a header into the new folder ``path``.
 
     ``single_file`` gathers the rows into one file; use it only for results
     of bounded size (a top-k list or a capped extract).
@@ -70,7 +76,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = encode_nested_columns(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    out.write.mode(WRITE_MODE).options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -82,13 +88,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON Lines into ``path``, replacing it.
+    """Write ``df`` as JSON Lines into the new folder ``path``.
 
     One UTF-8 text file per partition. Null fields are written (not left
     out), nested fields keep their names and timestamps are UTC text.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(WRITE_MODE)
         .option("ignoreNullFields", "false")
         .option("timestampFormat", TIMESTAMP_TEXT)
         .option("timeZone", "UTC")
@@ -108,4 +114,4 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHE
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(WRITE_MODE).parquet(path)

@@ -88,8 +88,12 @@ def inbox_stream(
 
 
 def _partitioned(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch into its own partition folder, replacing it when
-    the batch is replayed after a failure."""
+    """Write one micro-batch into its own partition folder.
+
+    The folder belongs to this stream and this batch alone; when the batch
+    is replayed after a failure (same input, same state) the stream replaces
+    the folder it wrote for that batch, so the batch is stored once.
+    """
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 

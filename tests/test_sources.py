@@ -116,11 +116,19 @@ def test_csv_round_trip_keeps_review_text(spark, tmp_path):
     df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, n int")
     path = str(tmp_path / "csv")
     sinks.write_csv(df, path)
-    sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
 
 
+def test_writers_never_replace_existing_output(spark, tmp_path):
+    df = spark.createDataFrame([(1,)], "n int")
+    path = str(tmp_path / "taken")
+    sinks.write_csv(df, path)
+    with pytest.raises(Exception):
+        sinks.write_csv(df.union(df), path)
+    assert sinks.read_csv(spark, path, df.schema).count() == 1
+
+
 def test_jsonl_round_trip_of_clean_rows(spark, tmp_path):
     clean = cleaning.clean_reviews(edge_reviews(spark))
     path = str(tmp_path / "jsonl")
