@@ -54,21 +54,23 @@ def review_count() -> Column:
 
 
 def is_valid_rating(rating: Column | str = "rating") -> Column:
-    """True for ratings from 1 to 5 inclusive; null and NaN fail.
+    """True for ratings from 1 to 5 inclusive; NaN is false and null gives
+    null, which ``where`` and ``count_if`` treat as failing.
 
-    NaN sorts above every number in Spark, so ``between`` rejects it.
+    NaN sorts above every number in Spark, so ``between`` rejects it. The
+    plain comparison lets Spark push the range into the Parquet scan.
     """
-    r = _col(rating)
-    return F.coalesce(r.between(1, 5), F.lit(False))
+    return _col(rating).between(1, 5)
 
 
 def is_nonblank_text(text: Column | str = "text") -> Column:
-    """True when the text has something besides U+0020 spaces at its ends.
+    """True when the text has something besides U+0020 spaces at its ends;
+    null text gives null, which ``where`` and ``count_if`` treat as failing.
 
     Spark's ``trim`` strips only the plain space, so a tab, a newline or a
-    no-break space counts as text. Null text fails.
+    no-break space counts as text.
     """
-    return F.coalesce(F.trim(_col(text)) != F.lit(""), F.lit(False))
+    return F.trim(_col(text)) != F.lit("")
 
 
 def epoch_millis_to_timestamp(millis: Column | str = "timestamp") -> Column:
