@@ -32,7 +32,8 @@ from reviewlens.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-_stored_clean: dict[tuple, str] = {}
+_stored_clean: dict[tuple, cleaning.AuditedClean] = {}
+_stored_clean_path: dict[tuple, str] = {}
 _stored_clean_lock = threading.Lock()
 
 
@@ -48,6 +49,20 @@ def input_version(spark: SparkSession, path: str) -> tuple:
             int(fs.getFileStatus(hpath).getModificationTime()))
 
 
+def _stored_clean_run(spark: SparkSession, base_dir: str) -> tuple[str, cleaning.AuditedClean]:
+    """Store the clean set of this version of the raw table once per
+    application; the same write observes the profile and the audit."""
+    source = table_path(base_dir, "reviews")
+    key = (spark.sparkContext.applicationId, source, input_version(spark, source))
+    with _stored_clean_lock:
+        if key not in _stored_clean:
+            audited = cleaning.AuditedClean(read_reviews(spark, base_dir))
+            path = new_folder(spark, "clean-set")
+            sinks.write_parquet(audited.clean, path)
+            _stored_clean[key], _stored_clean_path[key] = audited, path
+        return _stored_clean_path[key], _stored_clean[key]
+
+
 def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean reviews of ``base_dir``'s raw review table.
 
@@ -56,14 +71,7 @@ def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
     stored as Parquet in the work folder, and read back by every later job:
     reports then read only the columns they need.
     """
-    source = table_path(base_dir, "reviews")
-    key = (spark.sparkContext.applicationId, source, input_version(spark, source))
-    with _stored_clean_lock:
-        path = _stored_clean.get(key)
-        if path is None:
-            path = new_folder(spark, "clean-set")
-            sinks.write_parquet(cleaning.clean_reviews(read_reviews(spark, base_dir)), path)
-            _stored_clean[key] = path
+    path, _ = _stored_clean_run(spark, base_dir)
     return spark.read.parquet(path)
 
 
@@ -98,15 +106,19 @@ def drop_duplicate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(read_reviews(spark, base_dir))
+    """Rows removed per cleaning step, counted while the clean set was stored."""
+    return _stored_clean_run(spark, base_dir)[1].audit(spark)
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.dataset_profile(read_reviews(spark, base_dir))
+    """Raw row count, column count, names and types, counted while the clean
+    set was stored."""
+    return _stored_clean_run(spark, base_dir)[1].profile(spark)
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.null_profile(read_reviews(spark, base_dir))
+    """Nulls per raw column, counted while the clean set was stored."""
+    return _stored_clean_run(spark, base_dir)[1].null_profile(spark)
 
 
 # ---------------------------------------------------------------- reports
