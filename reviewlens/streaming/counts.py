@@ -12,7 +12,9 @@ Counts are kept in streaming aggregation state and written in update mode:
 each micro-batch stores only the groups it changed, in its own partition of
 the result folder, overwriting that partition if the batch is replayed after
 a failure. Reading the result takes each group's row from its latest batch,
-so a restart neither loses nor double-counts anything.
+so a restart neither loses nor double-counts anything. A compaction writes
+the current counts as a snapshot (deleting nothing); reads then combine the
+newest snapshot with only the batches after it.
 
 The late-cutoff variant bounds both kinds of state with a watermark: rows
 whose event time falls more than the allowed lateness behind the latest
@@ -121,14 +123,59 @@ def start_running_counts(
     return start_with_partitions(counts.sparkSession, writer, state_partitions)
 
 
+SNAPSHOT_COLUMN = "upto_batch"
+
+
+def _snapshots(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, result_path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{_snapshots(result_path)}/{SNAPSHOT_COLUMN}=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    marks = [int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found]
+    return max(marks) if marks else None
+
+
 def read_running_counts(
     spark: SparkSession, result_path: str, keys: Sequence[str], value: str = "review_count"
 ) -> DataFrame:
-    """Current counts: each group's value from the latest batch that changed it."""
+    """Current counts: each group's value from the latest batch that changed it.
+
+    When a compacted snapshot exists, only the batches after it are read
+    (partition pruning on the batch column) and combined with it.
+    """
     stored = spark.read.parquet(result_path)
+    upto = _latest_snapshot(spark, result_path)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(result_path)}/{SNAPSHOT_COLUMN}={upto}")
+        recent = stored.where(F.col(BATCH_COLUMN) > upto)
+        stored = snapshot.unionByName(recent.select(*snapshot.columns))
     return stored.groupBy(*keys).agg(F.max_by(value, BATCH_COLUMN).alias(value))
 
 
+def compact_running_counts(
+    spark: SparkSession, result_path: str, keys: Sequence[str], value: str = "review_count"
+) -> int | None:
+    """Write the current counts as a snapshot covering every stored batch.
+
+    Nothing is deleted; later reads start from the newest snapshot and skip
+    the batches it covers. Returns the last batch covered, or None when no
+    batch is stored yet.
+    """
+    stored = spark.read.parquet(result_path)
+    upto = stored.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, result_path):
+        return upto
+    current = read_running_counts(spark, result_path, keys, value).withColumn(
+        BATCH_COLUMN, F.lit(upto).cast("bigint")
+    )
+    current.write.mode("errorifexists").parquet(f"{_snapshots(result_path)}/{SNAPSHOT_COLUMN}={upto}")
+    return upto
+
+
 def monthly_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(
         F.col("review_year").alias("year"), F.col("review_month").alias("month")

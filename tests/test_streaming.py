@@ -132,3 +132,25 @@ def test_state_partitions_grow_with_input_and_stop_at_the_session_setting(spark)
     assert counts.state_partitions_for(spark, 300 * 1024 * 1024) == 3
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert counts.state_partitions_for(spark, 10**15) == cap
+
+
+def test_compacted_counts_read_the_same(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = counts.product_counts(counts.clean_review_stream(counts.review_feed(spark, str(feed) + "/*")))
+        counts.run_to_completion(counts.start_running_counts(stream, out + "/c", out + "/ck", state_partitions=1))
+
+    spark.createDataFrame(EDGE_ROWS[:8], REVIEW_SCHEMA).coalesce(1).write.parquet(str(feed / "a"))
+    run()
+    before = sorted(map(tuple, counts.read_running_counts(spark, out + "/c", ["asin"]).collect()), key=repr)
+    upto = counts.compact_running_counts(spark, out + "/c", ["asin"])
+    assert upto is not None
+    assert sorted(map(tuple, counts.read_running_counts(spark, out + "/c", ["asin"]).collect()), key=repr) == before
+    spark.createDataFrame(EDGE_ROWS[8:], REVIEW_SCHEMA).coalesce(1).write.parquet(str(feed / "b"))
+    run()
+    got = {r.asin: r.review_count for r in counts.read_running_counts(spark, out + "/c", ["asin"]).collect()}
+    batch = reports.product_popularity(cleaning.clean_reviews(spark.createDataFrame(EDGE_ROWS, REVIEW_SCHEMA)))
+    assert got == {r.asin: r.review_count for r in batch.collect()}
