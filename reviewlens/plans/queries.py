@@ -2,9 +2,14 @@
 
 Each function takes ``(spark, base_dir)``, where ``base_dir`` holds the
 ``reviews``, ``review_lines`` and ``products`` tables as Parquet, and returns
-a lazy DataFrame. Report jobs clean the raw reviews first; nothing is
-computed until the caller runs an action. For repeated reporting, the report
-suites store the clean set once and read it back (see ``plans.suites``).
+a DataFrame.
+
+Report jobs run over the clean set, which the first of them stores once per
+version of the raw table (see :func:`clean_review_set`); the whole-row
+de-duplication therefore runs once, not once per report. Jobs whose results
+are kept store them as CSV in a fresh folder under the work folder and
+return the stored rows. Everything else stays lazy until the caller runs an
+action.
 """
 
 from __future__ import annotations
@@ -22,13 +27,12 @@ from reviewlens.session import new_folder
 from reviewlens.sources import review_files, sinks
 from reviewlens.sources.tables import (
     read_optional_table,
-    table_path,
     read_products,
     read_review_lines,
     read_reviews,
+    table_path,
 )
 
-
 log = logging.getLogger(__name__)
 
 
@@ -95,7 +99,7 @@ def stored_csv(spark: SparkSession, name: str, result: DataFrame, order=()) -> D
 
 def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage one: profile the raw reviews, clean them, audit each step and
-    store the clean set (overwriting); returns the stored clean set."""
+    store the clean set in a fresh folder; returns the stored clean set."""
     out = new_folder(spark, "clean-reviews")
     clean_path = suites.run_cleaning(spark, read_reviews(spark, base_dir), out, suites.Manifest())
     return spark.read.parquet(clean_path)
