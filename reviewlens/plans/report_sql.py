@@ -12,7 +12,9 @@ DuckDB differs from Spark in a few places, which the SQL spells out:
   on the exact fraction, because DuckDB's ``round`` on doubles differs on
   halves; the values averaged here are whole or half numbers, so
   ``200 * sum`` is whole and the formula is exact;
-* a NaN correlation becomes null.
+* a NaN correlation becomes null;
+* the rating range also says ``NOT isnan(rating)``: DuckDB's ``BETWEEN``
+  lets NaN through, while in Spark NaN fails the range.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ clean AS (
          CAST(year(epoch_ms(("timestamp" // 1000) * 1000)) AS INTEGER) AS review_year,
          CAST(month(epoch_ms(("timestamp" // 1000) * 1000)) AS INTEGER) AS review_month
   FROM distinct_reviews
-  WHERE rating BETWEEN 1 AND 5 AND trim(text, ' ') <> ''
+  WHERE (rating >= 1 AND rating <= 5 AND NOT isnan(rating)) AND trim(text, ' ') <> ''
 )"""
 
 
@@ -63,8 +65,8 @@ d AS (SELECT * FROM (SELECT DISTINCT * FROM reviews)),
 counts AS (
   SELECT (SELECT n FROM raw) AS rows_in,
          count(*) AS rows_distinct,
-         count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS rows_rated,
-         count(*) FILTER (WHERE rating BETWEEN 1 AND 5 AND trim(text, ' ') <> '') AS rows_clean
+         count(*) FILTER (WHERE (rating >= 1 AND rating <= 5 AND NOT isnan(rating))) AS rows_rated,
+         count(*) FILTER (WHERE (rating >= 1 AND rating <= 5 AND NOT isnan(rating)) AND trim(text, ' ') <> '') AS rows_clean
   FROM d
 )
 SELECT 'duplicates' AS step, 1 AS step_order, CAST(rows_in AS BIGINT) AS rows_before,

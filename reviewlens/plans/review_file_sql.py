@@ -93,7 +93,7 @@ SELECT asin, parent_asin, rating, title, text, "timestamp", user_id,
        CAST(year(epoch_ms(("timestamp" // 1000) * 1000)) AS INTEGER) AS review_year,
        CAST(month(epoch_ms(("timestamp" // 1000) * 1000)) AS INTEGER) AS review_month
 FROM records
-WHERE rating BETWEEN 1 AND 5 AND trim(text, ' ') <> ''
+WHERE (rating >= 1 AND rating <= 5 AND NOT isnan(rating)) AND trim(text, ' ') <> ''
 """
 
 PREPARE_REPORT_INPUT_SQL = f"""WITH {PARSED_LINES_CTE}

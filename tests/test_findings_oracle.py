@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("tables", ["sf0001", "sf001", "odd_dir"])
 def test_matches_reference_sql(spark, request, tables, name, reference):
     base_dir = request.getfixturevalue(tables)
     df = getattr(queries, name)(spark, base_dir)
