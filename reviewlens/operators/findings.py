@@ -179,31 +179,42 @@ def findings_table(
             notes.append((analysis, "skipped", name, None, "skipped", f"{name} is not available"))
         return df
 
-    products = next(
-        (results[n] for n in ("product_performance", "product_popularity", "top_products") if results.get(n) is not None),
-        None,
-    )
+    product_tables = ("product_performance", "product_popularity", "top_products")
+    products = next((results[n] for n in product_tables if results.get(n) is not None), None)
     if products is None:
         notes.append(("leading_products", "skipped", None, None, "skipped", "no product result table"))
     else:
-        parts.append(_rows("leading_products", leading_products(products), {"review_count": "review_count"}, "product_id"))
+        parts.append(
+            _rows("leading_products", leading_products(products), {"review_count": "review_count"}, "product_id")
+        )
+
     if (t := need("verified_vs_nonverified", "verified_comparison")) is not None:
-        vc = verified_comparison(t)
-        parts.append(_rows("verified_comparison", vc, {"review_count": "review_count", "average_rating": "average_rating"}, "customer_type"))
+        measures = {"review_count": "review_count", "average_rating": "average_rating"}
+        parts.append(_rows("verified_comparison", verified_comparison(t), measures, "customer_type"))
+
     if (t := need("review_trends_year", "yearly_peak")) is not None:
-        yp = yearly_peak(t)
-        parts.append(_rows("yearly_peak", yp, {"first_year": "first_year", "last_year": "last_year", "peak_year": "peak_year", "peak_count": "peak_count"}, None))
+        measures = {m: m for m in ("first_year", "last_year", "peak_year", "peak_count")}
+        parts.append(_rows("yearly_peak", yearly_peak(t), measures, None))
+
     if (t := need("helpfulness_by_review_length", "length_buckets")) is not None:
-        ob = ordered_length_buckets(conform_columns(
-            t, ["review_length_category", "review_count", "average_helpful_votes", "average_rating"],
-            numeric_columns=["review_count", "average_helpful_votes", "average_rating"]))
-        parts.append(_rows("ordered_length_buckets", ob, {"review_count": "review_count", "average_helpful_votes": "average_helpful_votes", "average_rating": "average_rating"}, "review_length_category"))
-        parts.append(_rows("most_helpful_length_bucket", most_helpful_length_bucket(t), {"average_helpful_votes": "average_helpful_votes"}, "review_length_category"))
+        numbers = ["review_count", "average_helpful_votes", "average_rating"]
+        buckets = conform_columns(t, ["review_length_category", *numbers], numeric_columns=numbers)
+        measures = {m: m for m in numbers}
+        parts.append(
+            _rows("ordered_length_buckets", ordered_length_buckets(buckets), measures, "review_length_category")
+        )
+        best = {"average_helpful_votes": "average_helpful_votes"}
+        parts.append(
+            _rows("most_helpful_length_bucket", most_helpful_length_bucket(t), best, "review_length_category")
+        )
+
     if (t := need("review_length_analysis", "length_headline")) is not None:
-        parts.append(_rows("length_headline", length_headline(t), {"length_helpfulness_correlation": "length_helpfulness_correlation", "average_review_length": "average_review_length"}, None))
+        measures = {m: m for m in ("length_helpfulness_correlation", "average_review_length")}
+        parts.append(_rows("length_headline", length_headline(t), measures, None))
+
     if (t := need("most_helpful_reviews", "helpful_rating_distribution")) is not None:
-        hd = helpful_rating_distribution(t)
-        parts.append(_rows("helpful_rating_distribution", hd, {"review_count": "review_count", "subset_size": "subset_size"}, "rating"))
+        measures = {"review_count": "review_count", "subset_size": "subset_size"}
+        parts.append(_rows("helpful_rating_distribution", helpful_rating_distribution(t), measures, "rating"))
 
     out = spark.createDataFrame(notes, FINDINGS_SCHEMA)
     for p in parts:
