@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, text_model, topk
 from reviewlens.plans import suites
-from reviewlens.schema import CLEAN_SCHEMA
+from reviewlens.schema import CLEAN_SCHEMA, PRODUCT_SCHEMA
 from reviewlens.session import new_folder
 from reviewlens.sources import review_files, sinks
 from reviewlens.sources.tables import (
     read_optional_table,
-    read_products,
     read_review_lines,
     read_reviews,
     table_path,
@@ -313,16 +312,26 @@ def prepare_report_input(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------- metadata
 
 
+def product_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product metadata table, or an empty one (logged as a skip) when
+    none is stored, so reviews keep their rows with null metadata."""
+    products = read_optional_table(spark, base_dir, "products")
+    if products is None:
+        log.warning("no product metadata in %s; metadata columns stay empty", base_dir)
+        return spark.createDataFrame([], PRODUCT_SCHEMA)
+    return products
+
+
 def enrich_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.enrich_with_metadata(clean_review_set(spark, base_dir), read_products(spark, base_dir))
+    return enrich.enrich_with_metadata(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))
 
 
 def reviews_without_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.reviews_without_metadata(clean_review_set(spark, base_dir), read_products(spark, base_dir))
+    return enrich.reviews_without_metadata(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))
 
 
 def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.category_performance(clean_review_set(spark, base_dir), read_products(spark, base_dir))
+    return enrich.category_performance(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))
 
 
 # ------------------------------------------------------------ round trips

@@ -76,6 +76,23 @@ PARSED_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Product metadata, one row per parent product.
+PRODUCT_SCHEMA = T.StructType(
+    [
+        T.StructField("parent_asin", T.StringType()),
+        T.StructField("main_category", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("average_rating", T.DoubleType()),
+        T.StructField("rating_number", T.LongType()),
+        T.StructField("features", T.ArrayType(T.StringType())),
+        T.StructField("description", T.ArrayType(T.StringType())),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("store", T.StringType()),
+        T.StructField("categories", T.ArrayType(T.StringType())),
+        T.StructField("details", T.StringType()),
+    ]
+)
+
 # Columns of the narrow extract that the report stage can fall back to.
 SUMMARY_SCHEMA = T.StructType(
     [

@@ -2,6 +2,7 @@
 the most-common-label baseline on held-out rows."""
 
 import os
+import shutil
 
 import pytest
 from fixtures import edge_reviews
@@ -66,3 +67,14 @@ def test_each_missing_column_gives_a_report_or_a_named_skip(spark):
                 assert result.schema is not None, (dropped, name)
     with pytest.raises(MissingColumnsError):
         suites.RATING_REPORTS["average_rating"](clean.drop("rating"))
+
+
+def test_metadata_jobs_without_a_products_table(spark, tmp_path, sf001):
+    base = tmp_path / "tables"
+    base.mkdir()
+    shutil.copy(os.path.join(sf001, "reviews.parquet"), base / "reviews.parquet")
+    enriched = queries.enrich_with_metadata(spark, str(base))
+    assert enriched.where("main_category is not null or product_title is not null").count() == 0
+    assert enriched.count() == queries.total_reviews(spark, str(base)).first().total_reviews
+    missing = queries.reviews_without_metadata(spark, str(base))
+    assert missing.agg({"review_count": "sum"}).first()[0] == enriched.count()
