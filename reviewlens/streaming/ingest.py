@@ -13,7 +13,9 @@ Two queries share the inbox:
 * the clean query de-duplicates, filters and appends the clean rows of each
   arrival to the clean set, and records per arrival how many records
   survived each step;
-* the arrivals query records how many records each arrival brought.
+* the arrivals query records how many records each arrival brought (it may
+  take many files per micro-batch, since counts per file do not depend on
+  batching).
 
 Both write each micro-batch into its own partition, overwriting it if the
 batch is replayed after a failure, so no row is lost or stored twice. Joined
@@ -25,6 +27,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -169,10 +172,20 @@ def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.parquet(paths.clean).select(*CLEAN_COLUMNS)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored per-batch records, or none when no batch wrote any yet."""
+    try:
+        return spark.read.parquet(path).drop(BATCH_COLUMN)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_arrival_audit(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Rows before, after and removed at each cleaning step, per arrival."""
-    arrivals = spark.read.parquet(paths.arrivals).drop(BATCH_COLUMN)
-    survivors = spark.read.parquet(paths.survivors).drop(BATCH_COLUMN)
+    arrivals = _read_or_empty(spark, paths.arrivals, "file_name string, rows_in bigint")
+    survivors = _read_or_empty(
+        spark, paths.survivors, "file_name string, rows_distinct bigint, rows_rated bigint, rows_clean bigint"
+    )
     joined = arrivals.join(survivors, "file_name", "left").na.fill(
         0, ["rows_distinct", "rows_rated", "rows_clean"]
     )
