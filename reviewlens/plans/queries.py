@@ -128,11 +128,15 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "total_reviews", reports.total_reviews(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "total_reviews", reports.total_reviews(clean_review_set(spark, base_dir))
+    )
 
 
 def average_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "average_rating", reports.average_rating(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "average_rating", reports.average_rating(clean_review_set(spark, base_dir))
+    )
 
 
 def rating_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,11 +144,15 @@ def rating_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "rating_distribution", reports.rating_distribution(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "rating_distribution", reports.rating_distribution(clean_review_set(spark, base_dir))
+    )
 
 
 def high_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "high_ratings", reports.high_ratings(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "high_ratings", reports.high_ratings(clean_review_set(spark, base_dir))
+    )
 
 
 def low_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +160,9 @@ def low_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def verified_purchase_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "verified_purchase_breakdown", reports.verified_purchase_breakdown(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "verified_purchase_breakdown", reports.verified_purchase_breakdown(clean_review_set(spark, base_dir))
+    )
 
 
 def helpful_vote_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +170,9 @@ def helpful_vote_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sentiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "sentiment_summary", reports.sentiment_summary(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "sentiment_summary", reports.sentiment_summary(clean_review_set(spark, base_dir))
+    )
 
 
 def high_rated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,19 +205,27 @@ def product_yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_length_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "review_length_statistics", reports.review_length_statistics(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "review_length_statistics", reports.review_length_statistics(clean_review_set(spark, base_dir))
+    )
 
 
 def length_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "length_by_rating", reports.length_by_rating(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "length_by_rating", reports.length_by_rating(clean_review_set(spark, base_dir))
+    )
 
 
 def review_length_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "review_length_analysis", reports.review_length_analysis(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "review_length_analysis", reports.review_length_analysis(clean_review_set(spark, base_dir))
+    )
 
 
 def helpfulness_by_review_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "helpfulness_by_review_length", reports.helpfulness_by_review_length(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "helpfulness_by_review_length", reports.helpfulness_by_review_length(clean_review_set(spark, base_dir))
+    )
 
 
 def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,7 +233,9 @@ def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def verified_vs_nonverified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "verified_vs_nonverified", reports.verified_vs_nonverified(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "verified_vs_nonverified", reports.verified_vs_nonverified(clean_review_set(spark, base_dir))
+    )
 
 
 def verified_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,23 +243,33 @@ def verified_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "year_analysis", reports.year_analysis(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "year_analysis", reports.year_analysis(clean_review_set(spark, base_dir))
+    )
 
 
 def month_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "month_analysis", reports.month_analysis(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "month_analysis", reports.month_analysis(clean_review_set(spark, base_dir))
+    )
 
 
 def review_trends_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "review_trends_year", reports.review_trends_year(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "review_trends_year", reports.review_trends_year(clean_review_set(spark, base_dir))
+    )
 
 
 def review_trends_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "review_trends_month", reports.review_trends_month(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "review_trends_month", reports.review_trends_month(clean_review_set(spark, base_dir))
+    )
 
 
 def review_trends_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "review_trends_year_month", reports.review_trends_year_month(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "review_trends_year_month", reports.review_trends_year_month(clean_review_set(spark, base_dir))
+    )
 
 
 def monthly_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,19 +284,27 @@ def approx_products_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_product_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "top_product_statistics", topk.top_product_statistics(clean_review_set(spark, base_dir), 100, "parent_asin"))
+    return stored_csv(
+        spark, "top_product_statistics", topk.top_product_statistics(clean_review_set(spark, base_dir), 100, "parent_asin")
+    )
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "top_products", topk.top_products(clean_review_set(spark, base_dir), 100, "asin"))
+    return stored_csv(
+        spark, "top_products", topk.top_products(clean_review_set(spark, base_dir), 100, "asin")
+    )
 
 
 def most_helpful_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "most_helpful_rows", topk.most_helpful_rows(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "most_helpful_rows", topk.most_helpful_rows(clean_review_set(spark, base_dir))
+    )
 
 
 def most_helpful_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "most_helpful_reviews", topk.most_helpful_reviews(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "most_helpful_reviews", topk.most_helpful_reviews(clean_review_set(spark, base_dir))
+    )
 
 
 def review_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,7 +312,9 @@ def review_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def processed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored_csv(spark, "processed_summary", topk.processed_summary(clean_review_set(spark, base_dir)))
+    return stored_csv(
+        spark, "processed_summary", topk.processed_summary(clean_review_set(spark, base_dir))
+    )
 
 
 # ------------------------------------------------------ delivered files
