@@ -273,10 +273,9 @@ def sanitise_documents(documents: DataFrame) -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def cleaned(text, spans, terms):
-        return _sanitise(text, spans, terms)
+        return text if spans is None else _sanitise(text, spans, terms)
 
-    # Only texts with finds go through Python.
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cleaned("text", "_spans", "_terms"))
+    text = cleaned("text", "_spans", "_terms")
     joined = documents.join(found, same, "left")
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])
 
