@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewlens.llm.pieces import PieceEncoder, can_cut
+from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, send_tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -152,19 +152,18 @@ class BytePairTokenizer:
             index(np.concatenate([before[places], places]))
 
         kept = symbols[:n] >= 0
-        upto = np.cumsum(kept)
-        return np.split(symbols[:n][kept], upto[ends[:-1] - 1]) if len(words) else []
+        return cut_up(symbols[:n][kept].astype("<i4"), np.cumsum(kept)[ends - 1])
 
     def _encode_strings(self, strings: list[str]) -> list[np.ndarray]:
         """Ids of each string: special tokens are cut out, the rest is split into words."""
-        known: dict[str, np.ndarray] = {s: np.array([i]) for s, i in self._special.items()}
+        known: dict[str, np.ndarray] = {s: np.array([i], "<i4") for s, i in self._special.items()}
         split = []
         for string in strings:
             parts = self._cut_out.split(string) if any(s in string for s in self._special) else [string]
             split.append([w for p in parts for w in ([p] if p in self._special else self._split.findall(p))])
         words = list(set().union(*split) - known.keys())
         known.update(zip(words, self._encode_words(words), strict=True))
-        nothing = np.zeros(0, np.int64)
+        nothing = np.zeros(0, "<i4")
         return [
             known[s[0]] if len(s) == 1 else np.concatenate([known[w] for w in s]) if s else nothing for s in split
         ]
@@ -178,22 +177,17 @@ class BytePairTokenizer:
         return self._text.spell(ids).decode(errors="replace")
 
 
-def _read(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
 def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``documents`` with a column ``ids``, the token ids of ``text`` (null: no ids).
 
     ``tokenizer`` is the path of a tokeniser file that the session's own
     machine can read. An existing column ``ids`` is replaced.
     """
-    contents = documents.sparkSession.sparkContext.broadcast(_read(tokenizer or default_tokenizer()))
+    sent = send_tokenizer(documents.sparkSession, tokenizer or default_tokenizer())
     own = documents.drop("ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairTokenizer(contents.value)
+        coder = kept_encoder(sent, BytePairTokenizer)
         for batch in batches:
             ids = list(coder.encode(batch.column("text").to_pylist()))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
@@ -212,10 +206,10 @@ def token_round_trip(documents: DataFrame, tokenizer: str | None = None) -> Data
     text in UTF-8, so two tokenisers or runs can be compared without keeping
     the ids. Null counts as empty text.
     """
-    contents = documents.sparkSession.sparkContext.broadcast(_read(tokenizer or default_tokenizer()))
+    sent = send_tokenizer(documents.sparkSession, tokenizer or default_tokenizer())
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairTokenizer(contents.value)
+        coder = kept_encoder(sent, BytePairTokenizer)
         decimals = _Spelling([b"%d," % i for i in range(1 << 17)])
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []

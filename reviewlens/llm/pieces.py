@@ -10,18 +10,43 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
 
 # Cached pieces; beyond that many the cache starts afresh, to bound memory.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 600_000
 # Texts are taken together up to about this many characters.
-SLICE_CHARS = 1 << 23
+SLICE_CHARS = 1 << 21
 
 _CUT = re.compile(r"(?= \S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
+def send_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """A tokeniser file's contents, for ``kept_encoder`` in the tasks."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast({"contents": file.read()})
+
+
+def kept_encoder(sent: Broadcast, make: Callable[[str], T]) -> T:
+    """What ``make`` builds from the contents, with its cache kept for later tasks of the same worker."""
+    value = sent.value
+    if "encoder" not in value:
+        value["encoder"] = make(value["contents"])
+    return value["encoder"]
+
+
+def cut_up(values: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The stretches of ``values`` up to each of the ascending ``ends``."""
+    ends = ends.tolist()
+    return [values[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def can_cut(tokenizer: dict) -> bool:
     """Whether a tokeniser file's contents promise that texts can be cut into pieces."""
     first = tokenizer.get("pre_tokenizer") or {}
@@ -30,13 +55,13 @@ def can_cut(tokenizer: dict) -> bool:
 
 
 class PieceEncoder:
-    """Encodes texts with ``encode``, which maps a list of strings to their lists of ids.
+    """Encodes texts with ``encode``, which maps a list of strings to an array of ids for each.
 
     Texts that contain one of the ``special`` strings are encoded whole, as
     are all texts if ``cut`` is false.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], special: list[str], cut: bool = True):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: list[str], cut: bool = True):
         self._encode, self._special, self._cut = encode, special, cut
         self._known: dict[str, bytes] = {}
 
@@ -58,13 +83,17 @@ class PieceEncoder:
         if len(self._known) > MOST_PIECES:
             self._known.clear()
         new = set().union(*(c for c in cut if c)) - self._known.keys()
-        new = list(new)
+        # A comma or full stop after a letter is always a token of its own.
+        stopped = {p for p in new if p[-1] in ",." and p[-2:-1].isalpha()}
+        new = list(((new - stopped) | {p[:-1] for p in stopped} | {" ,", " ."}) - self._known.keys())
         strings = [p[1:] if p[:1] == " " else " " + p for p in new]
         for piece, ids in zip(new, self._encode(strings), strict=True):
-            self._known[piece] = np.array(ids, "<i4").tobytes()
+            self._known[piece] = ids.tobytes()
+        for piece in stopped:
+            self._known[piece] = self._known[piece[:-1]] + self._known[" " + piece[-1]]
         for text, pieces in zip(texts, cut, strict=True):
             if pieces is None:
-                yield np.array(self._encode([text])[0], "<i4")
+                yield self._encode([text])[0]
             else:
                 yield np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<i4")
 

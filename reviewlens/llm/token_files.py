@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.llm.byte_pairs import default_tokenizer
-from reviewlens.llm.pieces import PieceEncoder, can_cut
+from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, send_tokenizer
 from reviewlens.session import new_folder
 
 END_OF_DOCUMENT = 2
@@ -36,6 +37,10 @@ END_OF_DOCUMENT = 2
 FRAME_IDS = 1 << 16
 
 _SKIPPABLE, _DIRECTORY, _SEEKABLE = 0x184D2A5E, 0x184D2A5D, 0x8F92EAB1
+# How a byte-level vocabulary writes a space.
+_SPACE_LETTER = "\u0120"
+_SPACED_WORD = re.compile(r" \S+")
+_ROW_WORDS = 64
 _HAS_CHECKSUMS = 1 << 7
 # Sizes and checksum of a frame; the table's end; what comes before a skippable frame's contents.
 _ENTRY, _FOOTER, _HEAD = "<III", "<IBI", "<II"
@@ -134,7 +139,7 @@ class TokenFile:
         row = 0
         for end in ends.tolist() if len(self._frame) else ():
             ids = self.frame(int(self._frame[row]))
-            yield from np.split(ids, np.cumsum(self._n_tokens[row : end])[:-1])
+            yield from cut_up(ids, np.cumsum(self._n_tokens[row:end]))
             row = end
 
 
@@ -150,10 +155,26 @@ def _library_encoder(contents: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
     file = json.loads(contents)
+    vocabulary = file["model"]["vocab"]
+    starts_word = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    starts_word[[i for token, i in vocabulary.items() if token[0] == _SPACE_LETTER]] = True
+
+    def ids_of(strings: list[str]) -> list[np.ndarray]:
+        encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return [np.array(e.ids, "<i4") for e in encoded]
+
+    def encode(strings: list[str]) -> list[np.ndarray]:
+        # Words after a space are encoded in long rows: the ids that start with a space tell them apart.
+        words = [s for s in strings if _SPACED_WORD.fullmatch(s)] if can_cut(file) and len(strings) > 1 else []
+        rows = ids_of(["".join(words[i : i + _ROW_WORDS]) for i in range(0, len(words), _ROW_WORDS)])
+        ids = np.concatenate([np.zeros(0, "<i4"), *rows])
+        ends = np.append(np.flatnonzero(starts_word[ids]), len(ids))[1:]
+        known = dict(zip(words, cut_up(ids, ends), strict=True))
+        others = [s for s in strings if s not in known]
+        known.update(zip(others, ids_of(others), strict=True))
+        return [known[s] for s in strings]
+
     return PieceEncoder(encode, [t["content"] for t in file["added_tokens"]], can_cut(file))
 
 
@@ -167,11 +188,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
     runs again replaces its own file in one step.
     """
     spark = documents.sparkSession
-    with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
-        contents = spark.sparkContext.broadcast(file.read())
+    sent = send_tokenizer(spark, tokenizer or default_tokenizer())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first = _library_encoder(contents.value), None, None
+        encoder, writer, first = kept_encoder(sent, _library_encoder), None, None
         end = np.array([END_OF_DOCUMENT], np.int32)
         n_documents = n_tokens = 0
         files, top = _open_folder(folder)
