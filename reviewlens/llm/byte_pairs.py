@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, send_tokenizer
+from reviewlens.llm.words import small_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -188,7 +189,7 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = kept_encoder(sent, BytePairTokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = list(coder.encode(batch.column("text").to_pylist()))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
@@ -211,7 +212,7 @@ def token_round_trip(documents: DataFrame, tokenizer: str | None = None) -> Data
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = kept_encoder(sent, BytePairTokenizer)
         decimals = _Spelling([b"%d," % i for i in range(1 << 17)])
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, ids_digests, text_digests = [], [], []
             for ids in coder.encode(batch.column("text").to_pylist()):
                 counts.append(len(ids))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.bit_filter import BitFilter
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.words import WordHasher, mix, shingles
+from reviewlens.llm.words import WordHasher, mix, shingles, small_batches
 from reviewlens.session import new_folder
 
 SIMILAR_PERCENT = 75
@@ -67,7 +67,7 @@ def estimated_similarity(different_bits: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
+    for batch in small_batches(batches):
         n = len(batch)
         sizes, keys = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
         bands, sketches = np.zeros((n, BANDS), np.uint64), np.zeros((n, SKETCH_BITS // 64), np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.llm.bit_filter import BitFilter
-from reviewlens.llm.words import ASCII_PUNCTUATION, WHITE_SPACE, WordHasher
+from reviewlens.llm.words import ASCII_PUNCTUATION, WHITE_SPACE, WordHasher, small_batches
 from reviewlens.session import new_folder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -114,7 +114,7 @@ def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
         firsts = [h[0] if len(h) else np.uint64(0) for h in hasher.documents(pa.array(values, pa.string()))]
         return np.array(firsts, np.uint64).view(np.int64).tolist()
 
-    for batch in batches:
+    for batch in small_batches(batches):
         all_spans, owners, found = [], [], []
         for row, text in enumerate(batch.column("text")):
             text = text.as_py() or ""

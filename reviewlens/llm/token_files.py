@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from reviewlens.llm.byte_pairs import default_tokenizer
 from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, send_tokenizer
+from reviewlens.llm.words import small_batches
 from reviewlens.session import new_folder
 
 END_OF_DOCUMENT = 2
@@ -198,7 +199,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
         context = TaskContext.get()
         name = f"tokens-{context.partitionId():06d}.zst"
         unfinished = f"{top}/_{name}-{context.taskAttemptId()}"
-        for batch in batches:
+        for batch in small_batches(batches):
             if writer is None and len(batch):
                 files.create_dir(top)
                 stream = files.open_output_stream(unfinished)
