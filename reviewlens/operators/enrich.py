@@ -17,7 +17,7 @@ join carries one row per product instead of one per review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import review_count, round_half_up
@@ -33,44 +33,82 @@ def metadata_columns(products: DataFrame, clashing=("title",)) -> dict[str, str]
     }
 
 
-def unique_metadata(products: DataFrame) -> DataFrame:
-    """One row per parent product id, failing on conflicting copies."""
+def unique_metadata(products: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per parent product id with ``columns`` (default all), failing on conflicting copies.
+
+    Copies are compared by a digest of all columns, so only the wanted ones
+    are shuffled and no product's copies are gathered.
+    """
     others = [c for c in products.columns if c != META_KEY]
-    versions = products.groupBy(META_KEY).agg(
-        F.collect_set(F.struct(*others)).alias("__versions")
-    )
-    checked = versions.select(
-        META_KEY,
-        F.when(
-            F.size("__versions") > 1,
-            F.raise_error(
-                F.concat(F.lit("conflicting metadata rows for parent_asin "), F.col(META_KEY))
-            ),
-        )
-        .otherwise(F.col("__versions")[0])
-        .alias("__meta"),
+    digest = F.sha2(F.to_json(F.struct(*others), {"ignoreNullFields": "false"}), 256)
+    copies = products.select(META_KEY, digest.alias("__digest"), F.struct(*(columns or others)).alias("__row"))
+    checked = copies.groupBy(META_KEY).agg(
+        F.min("__digest").alias("__least"), F.max("__digest").alias("__most"), F.any_value("__row").alias("__row")
     )
-    return checked.select(META_KEY, *[F.col(f"__meta.{c}").alias(c) for c in others])
+    conflict = F.concat(F.lit("conflicting metadata rows for parent_asin "), F.col(META_KEY))
+    meta = F.when(F.col("__least") != F.col("__most"), F.raise_error(conflict)).otherwise(F.col("__row"))
+    return checked.select(META_KEY, meta.alias("__meta")).select(META_KEY, "__meta.*")
 
 
 def enrich_with_metadata(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean review with its product's metadata columns (null when the
     product id is null or has no metadata row).
 
-    Reviews without a product id cannot match, so they bypass the join
-    instead of all landing in one shuffle partition; the two parts are
-    unioned back.
+    Reviews without a product id cannot match. They get join keys spread by
+    their content, so that they don't all land in one shuffle partition.
     """
-    meta = unique_metadata(products)
     names = metadata_columns(products)
-    renamed = meta.select(META_KEY, *[F.col(c).alias(n) for c, n in names.items()])
-    keyed = clean.where(F.col(META_KEY).isNotNull())
-    matched = keyed.join(renamed, on=META_KEY, how="left").select(*clean.columns, *names.values())
-    types = {f.name: f.dataType for f in renamed.schema.fields}
-    unkeyed = clean.where(F.col(META_KEY).isNull()).select(
-        *clean.columns, *[F.lit(None).cast(types[n]).alias(n) for n in names.values()]
+    meta = unique_metadata(products).select(
+        F.col(META_KEY).alias("__product"), *[F.col(c).alias(n) for c, n in names.items()]
+    )
+    content = [c for c in ("user_id", "timestamp", "asin", "text") if c in clean.columns]
+    spread = F.coalesce(META_KEY, F.concat(F.lit("\u0000"), F.xxhash64(*content).cast("string")))
+    matches = (F.col("__key") == F.col("__product")) & F.col(META_KEY).isNotNull()
+    return clean.withColumn("__key", spread).join(meta, matches, "left").select(*clean.columns, *names.values())
+
+
+def category_bestsellers(clean: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-reviewed products of every store category, with name and mean rating.
+
+    Category names that differ in case or outer spaces are one category;
+    products without metadata or category share the null one. Reviews are
+    counted per product before they meet the metadata.
+    """
+    per_product = clean.where(F.col(META_KEY).isNotNull()).groupBy(META_KEY).agg(
+        review_count(), round_half_up(F.avg("rating"), 2).alias("average_rating")
+    )
+    meta = unique_metadata(products, ["main_category", "title"])
+    ranked = per_product.join(meta, META_KEY, "left").withColumn(
+        "category", F.lower(F.trim("main_category"))
+    )
+    order = Window.partitionBy("category").orderBy(F.desc("review_count"), META_KEY)
+    return (
+        ranked.withColumn("position", F.row_number().over(order))
+        .where(F.col("position") <= k)
+        .select("category", "position", META_KEY, F.col("title").alias("product_title"), "review_count", "average_rating")
+    )
+
+
+def catalog_rating_check(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Every catalog product's own rating beside the mean rating of its reviews, and the gap.
+
+    Products without reviews have a count of 0 and no mean; a gap needs both ratings.
+    """
+    per_product = clean.groupBy(META_KEY).agg(
+        review_count(), round_half_up(F.avg("rating"), 2).alias("average_rating")
+    )
+    catalog = unique_metadata(products, ["average_rating", "rating_number"]).select(
+        META_KEY, F.col("average_rating").alias("catalog_rating"), F.col("rating_number").alias("catalog_rating_number")
+    )
+    gap = F.when(~F.isnan("catalog_rating"), round_half_up(F.col("average_rating") - F.col("catalog_rating"), 2))
+    return catalog.join(per_product, META_KEY, "left").select(
+        META_KEY,
+        "catalog_rating",
+        "catalog_rating_number",
+        F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
+        "average_rating",
+        gap.alias("rating_gap"),
     )
-    return matched.unionByName(unkeyed)
 
 
 def reviews_without_metadata(clean: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,7 +138,7 @@ def category_performance(clean: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("helpful_vote").alias("votes_sum"),
         F.count("helpful_vote").alias("votes_n"),
     )
-    meta = unique_metadata(products).select(META_KEY, "main_category")
+    meta = unique_metadata(products, ["main_category"])
     joined = per_parent.join(meta, on=META_KEY, how="left")
     return (
         joined.groupBy("main_category")

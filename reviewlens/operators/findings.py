@@ -9,6 +9,9 @@ never over review data.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,48 +176,61 @@ def findings_table(
     notes = [("input", "used", t, None, "used", p) for t, p in used]
     notes += [("input", "skipped", t, None, "skipped", r) for t, r in skipped]
 
-    def need(name: str, analysis: str) -> DataFrame | None:
-        df = results.get(name)
-        if df is None:
+    def attempt(analysis: str, name: str, build: Callable[[DataFrame], list[DataFrame]]) -> bool:
+        """Add the finding, or the reason why its table can't give it."""
+        if results.get(name) is None:
             notes.append((analysis, "skipped", name, None, "skipped", f"{name} is not available"))
-        return df
-
-    product_tables = ("product_performance", "product_popularity", "top_products")
-    products = next((results[n] for n in product_tables if results.get(n) is not None), None)
-    if products is None:
-        notes.append(("leading_products", "skipped", None, None, "skipped", "no product result table"))
-    else:
-        parts.append(
-            _rows("leading_products", leading_products(products), {"review_count": "review_count"}, "product_id")
-        )
-
-    if (t := need("verified_vs_nonverified", "verified_comparison")) is not None:
-        measures = {"review_count": "review_count", "average_rating": "average_rating"}
-        parts.append(_rows("verified_comparison", verified_comparison(t), measures, "customer_type"))
-
-    if (t := need("review_trends_year", "yearly_peak")) is not None:
-        measures = {m: m for m in ("first_year", "last_year", "peak_year", "peak_count")}
-        parts.append(_rows("yearly_peak", yearly_peak(t), measures, None))
-
-    if (t := need("helpfulness_by_review_length", "length_buckets")) is not None:
-        numbers = ["review_count", "average_helpful_votes", "average_rating"]
-        buckets = conform_columns(t, ["review_length_category", *numbers], numeric_columns=numbers)
-        measures = {m: m for m in numbers}
-        parts.append(
-            _rows("ordered_length_buckets", ordered_length_buckets(buckets), measures, "review_length_category")
-        )
-        best = {"average_helpful_votes": "average_helpful_votes"}
-        parts.append(
-            _rows("most_helpful_length_bucket", most_helpful_length_bucket(t), best, "review_length_category")
-        )
-
-    if (t := need("review_length_analysis", "length_headline")) is not None:
-        measures = {m: m for m in ("length_helpfulness_correlation", "average_review_length")}
-        parts.append(_rows("length_headline", length_headline(t), measures, None))
-
-    if (t := need("most_helpful_reviews", "helpful_rating_distribution")) is not None:
-        measures = {"review_count": "review_count", "subset_size": "subset_size"}
-        parts.append(_rows("helpful_rating_distribution", helpful_rating_distribution(t), measures, "rating"))
+            return False
+        try:
+            found = build(results[name])
+        except AnalysisException:
+            columns = ", ".join(results[name].columns)
+            notes.append((analysis, "skipped", name, None, "skipped", f"{name} lacks a column; it has {columns}"))
+            return False
+        parts.extend(found)
+        return True
+
+    def rows(analysis: str, df: DataFrame, measures: Sequence[str], label: str | None) -> DataFrame:
+        return _rows(analysis, df, {m: m for m in measures}, label)
+
+    def products(t: DataFrame) -> list[DataFrame]:
+        return [rows("leading_products", leading_products(t), ["review_count"], "product_id")]
+
+    def purchases(t: DataFrame) -> list[DataFrame]:
+        measures = ["review_count", "average_rating"]
+        return [rows("verified_comparison", verified_comparison(t), measures, "customer_type")]
+
+    def years(t: DataFrame) -> list[DataFrame]:
+        return [rows("yearly_peak", yearly_peak(t), ["first_year", "last_year", "peak_year", "peak_count"], None)]
+
+    def lengths(t: DataFrame) -> list[DataFrame]:
+        numbers, label = ["review_count", "average_helpful_votes", "average_rating"], "review_length_category"
+        ordered = ordered_length_buckets(conform_columns(t, [label, *numbers], numeric_columns=numbers))
+        best = most_helpful_length_bucket(t)
+        return [
+            rows("ordered_length_buckets", ordered, numbers, label),
+            rows("most_helpful_length_bucket", best, ["average_helpful_votes"], label),
+        ]
+
+    def headline(t: DataFrame) -> list[DataFrame]:
+        measures = ["length_helpfulness_correlation", "average_review_length"]
+        return [rows("length_headline", length_headline(t), measures, None)]
+
+    def ratings(t: DataFrame) -> list[DataFrame]:
+        spread = helpful_rating_distribution(t)
+        common = spread.where("is_mode").select(F.col("rating").alias("most_common_rating"))
+        return [
+            rows("helpful_rating_distribution", spread, ["review_count", "subset_size"], "rating"),
+            rows("helpful_rating_distribution", common, ["most_common_rating"], None),
+        ]
+
+    # The first product table that can be used; those before it leave their reason.
+    any(attempt("leading_products", n, products) for n in ("product_performance", "product_popularity", "top_products"))
+    attempt("verified_comparison", "verified_vs_nonverified", purchases)
+    attempt("yearly_peak", "review_trends_year", years)
+    attempt("length_buckets", "helpfulness_by_review_length", lengths)
+    attempt("length_headline", "review_length_analysis", headline)
+    attempt("helpful_rating_distribution", "most_helpful_reviews", ratings)
 
     out = spark.createDataFrame(notes, FINDINGS_SCHEMA)
     for p in parts:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import (
+    SENTIMENT_LABELS,
     customer_type,
     length_category,
     mean,
@@ -423,3 +424,16 @@ def product_rating_trend(clean: DataFrame) -> DataFrame:
         .agg(review_count(), mean("rating").alias("average_rating"))
         .orderBy(F.asc_nulls_first("asin"), F.asc_nulls_first("year"), F.asc_nulls_first("month"))
     )
+
+
+def review_words_by_sentiment(clean: DataFrame) -> DataFrame:
+    """For every word in review texts, how many positive, neutral and negative reviews use it.
+
+    Words are runs of letters in lower case. A review counts once for a word
+    however often it uses it.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower))
+    used = clean.select(sentiment("rating").alias("label"), F.explode(words).alias("word"))
+    counts = {f"{label.lower()}_reviews": F.count_if(F.col("label") == label) for label in SENTIMENT_LABELS}
+    totals = used.groupBy("word").agg(*[n.alias(name) for name, n in counts.items()])
+    return totals.withColumn("negative_share", F.col("negative_reviews") / sum(F.col(c) for c in counts))

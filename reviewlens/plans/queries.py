@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, text_model, topk
-from reviewlens.plans import suites
+from reviewlens.plans import review_view, suites
 from reviewlens.schema import CLEAN_SCHEMA, PRODUCT_SCHEMA
 from reviewlens.session import new_folder
 from reviewlens.sources import review_files, sinks
@@ -35,35 +35,20 @@ from reviewlens.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-_stored_clean: dict[tuple, cleaning.AuditedClean] = {}
-_stored_clean_path: dict[tuple, str] = {}
+_stored_clean: dict[tuple, str] = {}
 _stored_clean_lock = threading.Lock()
 
 
 def input_version(spark: SparkSession, path: str) -> tuple:
-    """A cheap version stamp of a stored table: total bytes, file count and
-    the latest modification time of the path itself (any Hadoop file
-    system). Rewriting or adding files changes it."""
+    """Path, size and modification time of every file of a stored table, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    return (int(summary.getLength()), int(summary.getFileCount()),
-            int(fs.getFileStatus(hpath).getModificationTime()))
-
-
-def _stored_clean_run(spark: SparkSession, base_dir: str) -> tuple[str, cleaning.AuditedClean]:
-    """Store the clean set of this version of the raw table once per
-    application; the same write observes the profile and the audit."""
-    source = table_path(base_dir, "reviews")
-    key = (spark.sparkContext.applicationId, source, input_version(spark, source))
-    with _stored_clean_lock:
-        if key not in _stored_clean:
-            audited = cleaning.AuditedClean(read_reviews(spark, base_dir))
-            path = new_folder(spark, "clean-set")
-            sinks.write_parquet(audited.clean, path)
-            _stored_clean[key], _stored_clean_path[key] = audited, path
-        return _stored_clean_path[key], _stored_clean[key]
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return tuple(sorted(found))
 
 
 def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,8 +59,14 @@ def clean_review_set(spark: SparkSession, base_dir: str) -> DataFrame:
     stored as Parquet in the work folder, and read back by every later job:
     reports then read only the columns they need.
     """
-    path, _ = _stored_clean_run(spark, base_dir)
-    return spark.read.parquet(path)
+    source = table_path(base_dir, "reviews")
+    key = (spark.sparkContext.applicationId, source, input_version(spark, source))
+    with _stored_clean_lock:
+        if key not in _stored_clean:
+            path = new_folder(spark, "clean-set")
+            sinks.write_parquet(cleaning.clean_reviews(read_reviews(spark, base_dir)), path)
+            _stored_clean[key] = path
+        return spark.read.parquet(_stored_clean[key])
 
 
 def stored_csv(spark: SparkSession, name: str, result: DataFrame, order=()) -> DataFrame:
@@ -109,19 +100,15 @@ def drop_duplicate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows removed per cleaning step, counted while the clean set was stored."""
-    return _stored_clean_run(spark, base_dir)[1].audit(spark)
+    return cleaning.cleaning_audit(read_reviews(spark, base_dir))
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw row count, column count, names and types, counted while the clean
-    set was stored."""
-    return _stored_clean_run(spark, base_dir)[1].profile(spark)
+    return cleaning.dataset_profile(read_reviews(spark, base_dir))
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nulls per raw column, counted while the clean set was stored."""
-    return _stored_clean_run(spark, base_dir)[1].null_profile(spark)
+    return cleaning.null_profile(read_reviews(spark, base_dir))
 
 
 # ---------------------------------------------------------------- reports
@@ -452,12 +439,11 @@ def product_review_report_suite(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def findings_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stages one to three into a fresh folder, then the findings over the
+    """Stages one and three into a fresh folder, then the findings over the
     saved result tables; returns the findings table."""
     out = new_folder(spark, "findings")
     manifest = suites.Manifest()
     clean_path = suites.run_cleaning(spark, read_reviews(spark, base_dir), out, manifest)
-    suites.run_rating_reports(spark, clean_path, out, manifest)
     products = read_optional_table(spark, base_dir, "products")
     suites.run_product_reports(spark, clean_path, products, out, manifest)
     return suites.run_findings(spark, out, out, manifest)
@@ -503,3 +489,19 @@ def product_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.duplicate_groups(read_reviews(spark, base_dir))
+
+
+def reviewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_view.reviewer_retention(clean_review_set(spark, base_dir))
+
+
+def review_words_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.review_words_by_sentiment(clean_review_set(spark, base_dir))
+
+
+def category_bestsellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.category_bestsellers(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))
+
+
+def catalog_rating_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.catalog_rating_check(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))

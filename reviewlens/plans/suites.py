@@ -24,8 +24,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, topk
@@ -54,7 +53,7 @@ BOUNDED = {
     "processed_summary", "dataset_profile", "null_profile", "cleaning_audit",
     "rating_distribution", "high_ratings", "low_ratings", "length_by_rating",
     "month_analysis", "review_trends_month", "year_analysis", "review_trends_year",
-    "review_trends_year_month", "sentiment_model_quality",
+    "review_trends_year_month", "sentiment_model_quality", "unparseable_lines",
 }
 
 RATING_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -114,11 +113,10 @@ class Manifest:
 
 
 def store_result(df: DataFrame, path: str, name: str, stage: str, manifest: Manifest) -> None:
-    """Write one result as CSV, counting its rows in the same job."""
-    seen = Observation(f"{stage}:{name}")
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    sinks.write_csv(counted, path, single_file=name in BOUNDED)
-    manifest.add(stage, name, "stored", seen.get.get("rows"), path)
+    """Write one result as CSV and count the stored rows."""
+    sinks.write_csv(df, path, single_file=name in BOUNDED)
+    stored = sinks.read_csv(df.sparkSession, path, sinks.encode_nested_columns(df).schema)
+    manifest.add(stage, name, "stored", stored.count(), path)
 
 
 def _run_reports(
@@ -168,15 +166,14 @@ def run_cleaning(
     input column).
     """
     stage = "cleaning"
-    audited = cleaning.AuditedClean(raw)
     clean_path = os.path.join(out_root, "clean_reviews")
-    clean = audited.clean.select(*columns) if columns else audited.clean
-    sinks.write_parquet(clean, clean_path)
-    manifest.add(stage, "clean_reviews", "stored", audited.counts()["rows_clean"], clean_path)
+    clean = cleaning.clean_reviews(raw)
+    sinks.write_parquet(clean.select(*columns) if columns else clean, clean_path)
+    manifest.add(stage, "clean_reviews", "stored", spark.read.parquet(clean_path).count(), clean_path)
     for name, table in (
-        ("dataset_profile", audited.profile(spark)),
-        ("null_profile", audited.null_profile(spark)),
-        ("cleaning_audit", audited.audit(spark)),
+        ("dataset_profile", cleaning.dataset_profile(raw)),
+        ("null_profile", cleaning.null_profile(raw)),
+        ("cleaning_audit", cleaning.cleaning_audit(raw)),
     ):
         store_result(table, os.path.join(out_root, name), name, stage, manifest)
     if jsonl:
@@ -193,14 +190,12 @@ def run_file_ingest(
     are none), parse their lines, count unparseable ones, then clean, audit
     and store like raw reviews. Returns the path of the stored clean set."""
     chosen = review_files.require_files(review_files.select_inbox_files(lines, folder), f"{folder}/")
-    unparseable = Observation("unparseable_lines")
-    parsed = review_files.parse_review_lines(chosen).observe(
-        unparseable, F.count_if(F.col("corrupt_record").isNotNull()).alias("lines")
-    )
+    parsed = review_files.parse_review_lines(chosen)
     clean_path = run_cleaning(
         spark, review_files.records(parsed), out_root, manifest, columns=list(CLEAN_COLUMNS)
     )
-    manifest.add("cleaning", "unparseable_lines", "counted", unparseable.get.get("lines"))
+    path = os.path.join(out_root, "unparseable_lines")
+    store_result(review_files.count_unparseable(parsed), path, "unparseable_lines", "cleaning", manifest)
     return clean_path
 
 

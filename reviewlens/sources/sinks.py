@@ -39,6 +39,9 @@ _CSV_WRITE = {
 }
 
 _CSV_READ = {
+    # A null is written as nothing and an empty text as "". With a null value
+    # that no data holds, the reader keeps them apart.
+    "nullValue": "\u0001",
     "header": "true",
     "escape": '"',
     "quote": '"',

@@ -41,28 +41,18 @@ from reviewlens.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 
-# Bytes of input per state partition when sizing a new stream's state.
-STATE_BYTES_PER_PARTITION = 128 * 1024 * 1024
+# The file source skips files much older than the newest one it has seen; late
+# deliveries must not be lost that way.
+NO_FILE_TOO_OLD = "36500d"
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """Total size of the files under ``folder`` on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())
-
-
-def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
-    """State partitions for a new stream: one per 128 MB of expected input,
-    at most the session's shuffle partitions.
+def drop_seen(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows equal in ``columns`` to any earlier row of the stream.
 
-    A stream's state partition count is fixed when it first starts, and
-    every micro-batch pays a fixed cost per state partition, so a small feed
-    should not get as many as a large batch job.
+    What the stream remembers of a row for ever is a 256-bit digest, not the row.
     """
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-input_bytes // STATE_BYTES_PER_PARTITION)))
+    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return rows.withColumn("__digest", F.sha2(record, 256)).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
@@ -87,6 +77,7 @@ def review_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     return (
         spark.readStream.schema(REVIEW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", NO_FILE_TOO_OLD)
         .parquet(folder)
     )
 
@@ -94,7 +85,7 @@ def review_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
 def clean_review_stream(raw: DataFrame) -> DataFrame:
     """Batch cleaning rules on a stream; repeats of any earlier row dropped."""
     valid = raw.where(is_valid_rating("rating") & is_nonblank_text("text"))
-    return valid.dropDuplicates(list(REVIEW_COLUMNS)).transform(fill_helpful_votes).transform(
+    return drop_seen(valid, REVIEW_COLUMNS).transform(fill_helpful_votes).transform(
         with_derived_columns
     )
 

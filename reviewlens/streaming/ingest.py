@@ -38,10 +38,10 @@ from reviewlens.schema import CLEAN_COLUMNS
 from reviewlens.sources.review_files import RECORD_EXCLUDED, parse_review_lines
 from reviewlens.streaming.counts import (
     BATCH_COLUMN,
-    folder_bytes,
+    NO_FILE_TOO_OLD,
+    drop_seen,
     run_to_completion,
     start_with_partitions,
-    state_partitions_for,
 )
 
 
@@ -80,6 +80,7 @@ def inbox_stream(
         spark.readStream.format("text")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", NO_FILE_TOO_OLD)
         .load(inbox)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -149,7 +150,7 @@ def start_ingest(
 
     # Records carry the file they came in; it is kept from the first copy
     # but is not part of what makes two records equal.
-    distinct = parsed.dropDuplicates(record_columns)
+    distinct = drop_seen(parsed, record_columns)
     # Line counts per file do not depend on how files are batched.
     arrivals = inbox_stream(spark, inbox, files_per_batch=ARRIVALS_FILES_PER_BATCH)
     return [start(distinct, store_clean, "clean"), start(arrivals, store_arrivals, "arrivals")]
@@ -158,11 +159,9 @@ def start_ingest(
 def run_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, state_partitions: int | None = None) -> None:
     """Process every file now in the inbox, then stop.
 
-    Without ``state_partitions``, a new stream sizes its state by the bytes
-    now in the inbox.
+    ``state_partitions`` is fixed when a stream first starts; it defaults to
+    the session's shuffle partitions.
     """
-    if state_partitions is None:
-        state_partitions = state_partitions_for(spark, folder_bytes(spark, inbox))
     for query in start_ingest(spark, inbox, paths, state_partitions=state_partitions):
         run_to_completion(query)
 

@@ -30,13 +30,6 @@ def test_audit_charges_each_row_to_first_failing_step(raw):
     assert rows == {"duplicates": (19, 18, 1), "rating": (18, 14, 4), "text": (14, 11, 3)}
 
 
-def test_audit_counted_while_writing_matches(spark, raw, tmp_path):
-    audited = cleaning.AuditedClean(raw)
-    audited.clean.write.parquet(str(tmp_path / "clean"))
-    got = {r.step: r.rows_after for r in audited.audit(spark).collect()}
-    assert got == {"duplicates": 18, "rating": 14, "text": 11}
-
-
 def test_null_and_zero_votes_both_survive_then_match(clean):
     a2 = clean.where(F.col("asin") == "A2").select("helpful_vote").collect()
     assert [r.helpful_vote for r in a2] == [0, 0]
@@ -157,10 +150,3 @@ def test_prepare_report_input_handles_mixed_time_types(spark):
 def test_prepare_report_input_backfills_length_with_zero_for_null_text(spark):
     df = spark.createDataFrame([("abc",), (None,)], "text string")
     assert [r.review_length for r in features.prepare_report_input(df).collect()] == [3, 0]
-
-
-def test_profiles_counted_while_writing_match_separate_jobs(spark, raw, tmp_path):
-    audited = cleaning.AuditedClean(raw)
-    audited.clean.write.parquet(str(tmp_path / "clean2"))
-    assert audited.null_profile(spark).collect() == cleaning.null_profile(raw).collect()
-    assert audited.profile(spark).collect() == cleaning.dataset_profile(raw).collect()

@@ -127,13 +127,6 @@ def test_replayed_batch_after_a_crash_is_not_stored_twice(spark, tmp_path):
     assert audit.where("step = 'duplicates'").count() == 2
 
 
-def test_state_partitions_grow_with_input_and_stop_at_the_session_setting(spark):
-    assert counts.state_partitions_for(spark, 0) == 1
-    assert counts.state_partitions_for(spark, 300 * 1024 * 1024) == 3
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert counts.state_partitions_for(spark, 10**15) == cap
-
-
 def test_compacted_counts_read_the_same(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
