@@ -125,10 +125,14 @@ def _take(spark: SparkSession, sized: DataFrame, own: list[str], seed: int) -> D
 
 
 def mixed_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix itself: each document as often as it is taken, in the columns of ``documents``."""
+    """The mix itself: each document as often as it is taken, in the columns of ``documents``.
+
+    Rows are spread by a hash, so that long documents and copies don't come in a row.
+    """
     mixed = mix_sources(documents, seed).where("copies > 0")
     copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
-    return mixed.select("*", copy).select(*documents.columns)
+    spread = F.xxhash64("doc_id", "text", "_copy")
+    return mixed.select("*", copy).repartition(spread).select(*documents.columns)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
