@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, send_tokenizer
+from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, looked_up, send_tokenizer
 from reviewlens.llm.words import small_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -49,18 +49,12 @@ class _Spelling:
 
     def __init__(self, strings: list[bytes]):
         self._letters = np.frombuffer(b"".join(strings), np.uint8)
-        self._length = np.array([len(s) for s in strings], np.int64)
-        self._start = np.cumsum(self._length) - self._length
+        self._lengths = np.array([len(s) for s in strings], np.int64)
+        self._starts = np.cumsum(self._lengths) - self._lengths
 
     def spell(self, ids: np.ndarray) -> bytes:
-        out = []
-        for at in range(0, len(ids), _BLOCK):
-            block = ids[at : at + _BLOCK]
-            length = self._length[block]
-            end = np.cumsum(length)
-            shift = np.repeat(self._start[block] - end + length, length)
-            out.append(self._letters[shift + np.arange(len(shift))].tobytes())
-        return b"".join(out)
+        blocks = (ids[at : at + _BLOCK] for at in range(0, len(ids), _BLOCK))
+        return b"".join(looked_up(self._letters, self._starts, self._lengths, block).tobytes() for block in blocks)
 
 
 class BytePairTokenizer:

@@ -79,7 +79,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by kind as in ``KINDS``, then start."""
     spans = [("email", *span) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", m[0])

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -23,8 +25,9 @@ MOST_PIECES = 600_000
 # Texts are taken together up to about this many characters.
 SLICE_CHARS = 1 << 21
 
-_CUT = re.compile(r"(?= \S)")
-_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+# Spaces at which a text can't be cut; while it is cut up, a private-use character stands for them.
+_LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
+_STAND_IN = "\ue000"
 
 
 def send_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -47,6 +50,13 @@ def cut_up(values: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def looked_up(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen ones of the stretches of ``values`` that have these starts and lengths, end to end."""
+    taken = lengths[chosen]
+    shift = np.repeat(starts[chosen] - np.cumsum(taken) + taken, taken)
+    return values[shift + np.arange(len(shift))]
+
+
 def can_cut(tokenizer: dict) -> bool:
     """Whether a tokeniser file's contents promise that texts can be cut into pieces."""
     first = tokenizer.get("pre_tokenizer") or {}
@@ -62,40 +72,51 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: list[str], cut: bool = True):
-        self._encode, self._special, self._cut = encode, special, cut
+        self._encode, self._special, self._cut = encode, [*special, _STAND_IN], cut
         self._known: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        """The text's pieces. The first has a space put before it, the others lose theirs.
-
-        The others never start with white space, so the two kinds can't be mixed up.
-        """
-        if _LOOSE_SPACE.search(text):
-            pieces = [p[1:] if i else p for i, p in enumerate(_CUT.split(text))]
-        else:
-            pieces = text.split(" ")
-        pieces[0] = " " + pieces[0]
-        return pieces
-
-    def _slice(self, texts: list[str]) -> Iterator[np.ndarray]:
-        whole = [not self._cut or any(s in text for s in self._special) for text in texts]
-        cut = [None if w else self._pieces(text) for text, w in zip(texts, whole, strict=True)]
-        if len(self._known) > MOST_PIECES:
-            self._known.clear()
-        new = set().union(*(c for c in cut if c)) - self._known.keys()
+    def _learn(self, new: set[str]) -> None:
+        """Encode pieces that aren't known yet."""
         # A comma or full stop after a letter is always a token of its own.
-        stopped = {p for p in new if p[-1] in ",." and p[-2:-1].isalpha()}
+        stopped = {p for p in new if p[-1:] in (",", ".") and p[-2:-1].isalpha()}
         new = list(((new - stopped) | {p[:-1] for p in stopped} | {" ,", " ."}) - self._known.keys())
-        strings = [p[1:] if p[:1] == " " else " " + p for p in new]
+        strings = [(p[1:] if p[:1] == " " else " " + p).replace(_STAND_IN, " ") for p in new]
         for piece, ids in zip(new, self._encode(strings), strict=True):
             self._known[piece] = ids.tobytes()
         for piece in stopped:
             self._known[piece] = self._known[piece[:-1]] + self._known[" " + piece[-1]]
-        for text, pieces in zip(texts, cut, strict=True):
-            if pieces is None:
-                yield self._encode([text])[0]
-            else:
-                yield np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<i4")
+
+    def _cut_and_encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts that can be cut.
+
+        A text's first piece has no space before it. It is known by a name
+        that starts with a space, which no other piece does.
+        """
+        marked = [_LOOSE_SPACE.sub(_STAND_IN, text) for text in texts]
+        split = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        pieces, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        bounds = split.offsets.to_numpy()
+        firsts = [" " + pieces[i] for i in which[bounds[:-1]].tolist()]
+        which[bounds[:-1]] = len(pieces) + np.arange(len(firsts))
+        pieces += firsts
+        if len(self._known) > MOST_PIECES:
+            self._known.clear()
+        found = list(map(self._known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn({pieces[i] for i in new})
+        for i in new:
+            found[i] = self._known[pieces[i]]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = looked_up(np.frombuffer(b"".join(found), "<i4"), np.cumsum(lengths) - lengths, lengths, which)
+        return cut_up(ids, np.cumsum(lengths[which])[bounds[1:] - 1])
+
+    def _slice(self, texts: list[str]) -> Iterator[np.ndarray]:
+        whole = [not self._cut or any(s in text for s in self._special) for text in texts]
+        parts = [text for text, w in zip(texts, whole, strict=True) if not w]
+        cut = iter(self._cut_and_encode(parts) if parts else ())
+        for text, w in zip(texts, whole, strict=True):
+            yield self._encode([text])[0] if w else next(cut)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; null counts as empty."""

@@ -132,7 +132,7 @@ def test_nearest_neighbours_reach_their_recall(vectors):
     assert np.mean([len(truth[q] & got[q]) / 10 for q in truth]) >= 0.9
 
 
-ODD_TEXTS = ["", " ", "  a", "a  b \n c ", "it's 'S ''", "x<|endoftext|> y", "a  <|endoftext|>", "\x1c \x85 \xa0é", "\0a \0b", "😀 12,5. a,", "ab" * 9000]
+ODD_TEXTS = ["", " ", "  a", "a  b \n c ", "it's 'S ''", "x<|endoftext|> y", "a  <|endoftext|>", "\x1c \x85 \xa0é", "\0a \0b", "a \ue000 b  c", "a  b \n.", "😀 12,5. a,", "ab" * 9000]
 
 
 @pytest.fixture(scope="module")
@@ -187,6 +187,7 @@ def test_mix_follows_targets(documents, nothing):
 def test_personal_data_patterns():
     found = personal_data.personal_spans("é a.b@x.co.uk, 1.2.3.4 1.2.3.999, 4111 1111 1111 1111 +1 (555) 010-9999 z@y")
     assert [(k, s) for k, s, _ in found] == [("email", 2), ("ip", 15), ("card", 34), ("phone", 54)]
+    assert personal_data.personal_spans("0" * 5000 + ".1.2.3") == [("ip", 0, 5006)]
     rng = random.Random(3)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(3000):
