@@ -160,6 +160,68 @@ def _rows(analysis: str, df: DataFrame, metric_cols: dict[str, str], label: str
     return df.select(F.inline(F.array(*structs)))
 
 
+def headline_findings(spark: SparkSession, results: dict[str, DataFrame | None]) -> DataFrame:
+    """The headline numbers of whatever result tables there are, with a reason for each analysis that can't run.
+
+    ``results`` maps names of result tables to loaded tables or None. Each
+    analysis takes the first of its tables that has the columns it needs and
+    gives at least one number. Otherwise it gives one row with status
+    ``skipped`` and the reasons; the others go on.
+    """
+
+    def products(t: DataFrame) -> list[tuple]:
+        top = leading_products(t).where("headline").collect()
+        return [("review_count", r.product_id, r.review_count) for r in top]
+
+    def purchases(t: DataFrame) -> list[tuple]:
+        measures = ("review_count", "average_rating")
+        return [(m, r.customer_type, r[m]) for r in verified_comparison(t).collect() for m in measures]
+
+    def years(t: DataFrame) -> list[tuple]:
+        return [(m, None, v) for r in yearly_peak(t).collect() for m, v in r.asDict().items()]
+
+    def best_length(t: DataFrame) -> list[tuple]:
+        best = most_helpful_length_bucket(t).collect()
+        return [("average_helpful_votes", r.review_length_category, r.average_helpful_votes) for r in best]
+
+    def lengths(t: DataFrame) -> list[tuple]:
+        return [(m, None, v) for r in length_headline(t).collect() for m, v in r.asDict().items()]
+
+    def ratings(t: DataFrame) -> list[tuple]:
+        return [("most_common_rating", None, r.rating) for r in helpful_rating_distribution(t).where("is_mode").collect()]
+
+    product_tables = ("product_performance", "product_popularity", "top_products")
+    # Every analysis with its parts; a part names the tables it can use, best first.
+    analyses = {
+        "products": [(product_tables, products)],
+        "verified_purchases": [(("verified_vs_nonverified",), purchases)],
+        "yearly_trends": [(("review_trends_year",), years)],
+        "review_length": [(("helpfulness_by_review_length",), best_length), (("review_length_analysis",), lengths)],
+        "rating_distribution": [(("most_helpful_reviews",), ratings)],
+    }
+    rows: list[tuple] = []
+    for analysis, parts in analyses.items():
+        found, reasons = [], []
+        for names, build in parts:
+            for name in names:
+                if results.get(name) is None:
+                    reasons.append(f"{name} is not available")
+                    continue
+                try:
+                    numbers = [n for n in build(results[name]) if n[2] is not None]
+                except AnalysisException:
+                    reasons.append(f"{name} lacks a column; it has {', '.join(results[name].columns)}")
+                    continue
+                if numbers:
+                    found += numbers
+                    break
+                reasons.append(f"{name} holds no number")
+        rows += [(analysis, metric, label, float(value), "ok", None) for metric, label, value in found]
+        if not found:
+            rows.append((analysis, None, None, None, "skipped", "; ".join(reasons)))
+    return spark.createDataFrame(rows, FINDINGS_SCHEMA).withColumnRenamed("detail", "reason")
+
+
 def findings_table(
     spark: SparkSession,
     results: dict[str, DataFrame | None],

@@ -329,6 +329,22 @@ def ingest_review_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(clean_path)
 
 
+def review_line_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and value types in all delivered lines, to notice format changes."""
+    lines = read_review_lines(spark, base_dir)
+    return review_files.review_line_fields(lines.withColumn("arrived_at", F.col("arrived_at").cast("timestamp")))
+
+
+def combined_clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw reviews and delivered files cleaned as one set, so that a review in both counts once."""
+    delivered = review_files.records(scan_review_folder(spark, base_dir))
+    both = read_reviews(spark, base_dir).unionByName(delivered, allowMissingColumns=True)
+    return cleaning.clean_reviews(both).select(
+        "asin", "parent_asin", "rating", "title", "text", "verified_purchase", "helpful_vote", "review_length",
+        F.col("review_year").alias("year"), F.col("review_month").alias("month"),
+    )
+
+
 def prepare_report_input(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = review_files.parse_review_lines(read_review_lines(spark, base_dir))
     objects = parsed.where(parsed.corrupt_record.isNull())

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions.columns import is_nonblank_text, is_valid_rating
 from reviewlens.operators.cleaning import AUDIT_STEPS, fill_helpful_votes, with_derived_columns
 from reviewlens.schema import CLEAN_COLUMNS
-from reviewlens.sources.review_files import RECORD_EXCLUDED, parse_review_lines
+from reviewlens.sources.review_files import parse_review_lines
 from reviewlens.streaming.counts import (
     BATCH_COLUMN,
     NO_FILE_TOO_OLD,
@@ -73,10 +73,10 @@ class IngestPaths:
 def inbox_stream(
     spark: SparkSession, inbox: str, suffix: str = ".jsonl", files_per_batch: int = 1
 ) -> DataFrame:
-    """Parsed lines of the review files arriving directly in ``inbox``,
+    """Lines of the review files arriving directly in ``inbox``,
     ``files_per_batch`` files per micro-batch in arrival order."""
     glob = "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix)
-    lines = (
+    return (
         spark.readStream.format("text")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -88,7 +88,6 @@ def inbox_stream(
             F.col("value").alias("line"),
         )
     )
-    return parse_review_lines(lines)
 
 
 def _partitioned(df: DataFrame, batch_id: int, path: str) -> None:
@@ -109,8 +108,9 @@ def start_ingest(
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the clean and arrivals queries over ``inbox``."""
-    parsed = inbox_stream(spark, inbox)
-    record_columns = [c for c in parsed.columns if c not in RECORD_EXCLUDED]
+    parsed = parse_review_lines(inbox_stream(spark, inbox))
+    # Unparseable lines are told apart by their text.
+    record_columns = [c for c in parsed.columns if c not in ("file_name", "line_number")]
 
     def store_clean(batch: DataFrame, batch_id: int) -> None:
         # One job per arrival: the survivor counts are observed while the
@@ -141,7 +141,9 @@ def start_ingest(
             _partitioned(survivors, batch_id, paths.survivors)
 
     def store_arrivals(batch: DataFrame, batch_id: int) -> None:
-        _partitioned(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_in")), batch_id, paths.arrivals)
+        _partitioned(
+            batch.groupBy("file_name").agg(F.count_if(F.col("line") != "").alias("rows_in")), batch_id, paths.arrivals
+        )
 
     def start(df: DataFrame, sink, name: str) -> StreamingQuery:
         writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint(name))
