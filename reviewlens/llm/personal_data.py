@@ -1,20 +1,26 @@
 """Find personal data and the words that give it away, and sanitise texts.
 
 Email addresses, IP addresses, payment cards and phone numbers are found by
-pattern. They are the protected entities. A word near one of them can still
-reveal who is meant after the entity itself is gone, a name beside its mail
-address for instance. How much it reveals is estimated from the corpus:
+pattern. They are the protected entities. A word can still reveal who is meant
+after the entity itself is gone, a name that goes with a mail address for
+instance. How much it reveals is estimated from the texts of the whole corpus:
 
     disclosure = (log P(entity | word) - log P(entity)) / -log P(entity)
 
-which is 0 for an unrelated word and 1 for a word found only near that entity.
-Words above the thresholds are generalised or removed near the entity.
+which is 0 for an unrelated word and 1 for a word found only in texts with that
+entity. Words above the thresholds are generalised or removed wherever they stand.
+
+Near copies of a text are no further proof. A word that shares a single text
+with an entity proves little by itself, as every text has words of its own. If
+it stands beside the entity, P(entity | word) is weighted by how often such
+words turn out to go with entities of that kind, over all entities of the kind.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.llm.bit_filter import BitFilter
+from reviewlens.llm.near_duplicates import near_duplicates
 from reviewlens.llm.words import ASCII_PUNCTUATION, WHITE_SPACE, WordHasher, small_batches
 from reviewlens.session import new_folder
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.99
-# A word counts as revealing only when at least this many different words stand
-# before it and after it, so that copies of one passage aren't taken for proof.
-LEAST_NEIGHBOURS = 4
-CONTEXT_WORDS = 6
-CONTEXT_CHARS = 160
+# A word and an entity are related by themselves if chance would put the entity
+# into all their common texts less than once in this many times.
+LEAST_ODDS = 10_000
+# A word stands beside an entity if there are fewer than this many words between them.
+BESIDE_WORDS = 6
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -51,9 +58,12 @@ SPAN = T.StructType(
         T.StructField("end", T.LongType()),
     ]
 )
-_CONTEXT = T.StructType(
-    [T.StructField(c, T.LongType()) for c in ("entity", "word", "before", "after", "start", "end")]
-    + [T.StructField("first", T.BooleanType())]
+_ENTITY = T.StructType(
+    [
+        T.StructField("entity", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("beside", T.ArrayType(T.LongType())),
+    ]
 )
 
 
@@ -92,60 +102,44 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _nearby(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str, str, int, int]]:
-    """(entity, word, word before, word after, start, end) for the words around each span."""
-    taken = sorted((start, end) for _, start, end in spans)
+def _words(text: str, spans: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of each word of a text, and which words lie outside all spans."""
+    words = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+    taken = np.array(sorted(span[1:] for span in spans), np.int64).reshape(-1, 2)
+    reached = np.append(0, np.maximum.accumulate(taken[:, 1]))
+    return words, reached[np.searchsorted(taken[:, 0], words[:, 1])] <= words[:, 0]
+
+
+def _entities(text: str, spans: list[tuple[str, int, int]], hashes: np.ndarray) -> tuple[list[dict], np.ndarray]:
+    """The distinct entities of a text with the words beside them, and all its distinct words outside entities."""
+    words, free = _words(text, spans)
+    beside: dict[tuple[str, str], set[int]] = {}
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else _NOT_DIGITS.sub(".", text[start:end])
-        left, right = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-        before = [m for m in _WORD.finditer(text, left, start) if left == 0 or m.start() > left]
-        after = [m for m in _WORD.finditer(text, end, right) if right == len(text) or m.end() < right]
-        words = before[-CONTEXT_WORDS - 1 :] + after[: CONTEXT_WORDS + 1]
-        for i, m in enumerate(words):
-            if not any(m.start() < e and s < m.end() for s, e in taken):
-                last, following = words[i - 1][0] if i else "", words[i + 1][0] if i + 1 < len(words) else ""
-                yield kind + value, m[0], last, following, *m.span()
+        first, last = np.searchsorted(words[:, 1], start, "right"), np.searchsorted(words[:, 0], end)
+        near = np.r_[max(0, first - BESIDE_WORDS) : first, last : min(len(words), last + BESIDE_WORDS)].astype(np.int64)
+        beside.setdefault((kind, value), set()).update(hashes[near[free[near]]].tolist())
+    found = []
+    for (kind, value), near in beside.items():
+        key = int.from_bytes(blake2b(f"{kind} {value}".encode(), digest_size=8).digest(), "little", signed=True)
+        found.append({"entity": key, "kind": kind, "beside": sorted(near)})
+    return found, np.unique(hashes[free])
 
 
 def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(_SEPARATORS)
-
-    def hashed(values: list[str]) -> list[int]:
-        firsts = [h[0] if len(h) else np.uint64(0) for h in hasher.documents(pa.array(values, pa.string()))]
-        return np.array(firsts, np.uint64).view(np.int64).tolist()
-
     for batch in small_batches(batches):
-        all_spans, owners, found = [], [], []
-        for row, text in enumerate(batch.column("text")):
-            text = text.as_py() or ""
-            spans = personal_spans(text)
-            all_spans.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans])
-            for near in _nearby(text, spans) if spans else ():
-                owners.append(row)
-                found.append(near)
-        # Entities are hashed as one word: what separates words is taken out first.
-        entities = hashed([re.sub(r"[\W_]", lambda m: f"x{ord(m[0])}x", f[0]) for f in found])
-        words, before, after = (hashed([f[i] for f in found]) for i in (1, 2, 3))
-        contexts: list[list[dict]] = [[] for _ in range(len(batch))]
-        met = set()
-        for i, row in enumerate(owners):
-            pair = (row, entities[i], words[i])
-            contexts[row].append(
-                {
-                    "entity": entities[i],
-                    "word": words[i],
-                    "before": before[i],
-                    "after": after[i],
-                    "start": found[i][4],
-                    "end": found[i][5],
-                    "first": pair not in met,
-                }
-            )
-            met.add(pair)
-        columns = {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key")}
-        columns |= {"spans": all_spans, "contexts": contexts}
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        spans = [personal_spans(text) for text in texts]
+        some = [row for row, found in enumerate(spans) if found]
+        entities: list[list[dict]] = [[] for _ in texts]
+        words: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
+        for row, hashes in zip(some, hasher.documents(pa.array([texts[row] for row in some], pa.string())), strict=True):
+            entities[row], words[row] = _entities(texts[row], spans[row], hashes.view(np.int64))
+        named = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found] for found in spans]
+        columns = [batch.column("doc_id"), batch.column("text_key"), named, entities, words]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[f.name], f.type) if isinstance(columns[f.name], list) else columns[f.name].cast(f.type) for f in schema],
+            [pa.array(c, f.type) if isinstance(c, list) else c.cast(f.type) for c, f in zip(columns, schema, strict=True)],
             schema=schema,
         )
 
@@ -179,13 +173,99 @@ def _documents_with(text: DataFrame, words: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("documents").alias("documents")).join(words, "word", "left_semi")
 
 
+def _revealing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``word`` and ``disclosure`` of each word that gives an entity away."""
+    spark = documents.sparkSession
+    total = float(max(found.count(), 2))
+    row = F.xxhash64("doc_id", "text_key").alias("row")
+    holders = found.where(F.size("entities") > 0).select(row, "entities", "words")
+    known_folder = new_folder(spark, "entities")
+    each = holders.select("row", F.inline("entities"))
+    each.groupBy("entity").agg(F.count("*").alias("known")).write.parquet(known_folder)
+    known = spark.read.parquet(known_folder)
+
+    # Only texts that share an entity can be copies that matter.
+    again = each.join(known.where("known > 1"), "entity").select("row").distinct()
+    chosen = BitFilter.of(again, "row")
+    own_key = F.xxhash64("doc_id", F.xxhash64("text")).alias("doc_id")
+    texts = chosen.rows(documents.select(own_key, "text"), "doc_id")
+    copies = near_duplicates(texts).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("copy_of"))
+
+    count_folder = new_folder(spark, "word-counts")
+    _documents_with(documents, holders.select(F.explode("words").alias("word")).distinct()).write.parquet(count_folder)
+    # A word in more texts than this can't reach the threshold even if it is in all texts of an entity.
+    most_known = known.agg(F.max("known")).first()[0] or 1
+    most = most_known * (total / most_known) ** (1 - GENERALISE_FROM)
+    counts = spark.read.parquet(count_folder).where(F.col("documents") <= most)
+    beside = F.array_contains("beside", F.col("word")).alias("near")
+    pair_folder = new_folder(spark, "revealing-words")
+    (
+        holders.select("row", "entities", F.explode("words").alias("word"))
+        .join(counts, "word")
+        .select("row", "word", "documents", F.inline("entities"))
+        .select("row", "word", "documents", "entity", "kind", beside)
+        .where("near or documents > 1")
+        .join(known, "entity")
+        .where("near or known > 1")
+        .join(copies, "row", "left")
+        .groupBy("entity", "kind", "known", "word", "documents")
+        .agg(
+            F.count("*").alias("together"),
+            F.count_distinct(F.coalesce("copy_of", "row")).alias("texts"),
+            F.max("near").alias("near"),
+        )
+        .write.parquet(pair_folder)
+    )
+    pairs = spark.read.parquet(pair_folder)
+    # Of words in two texts, one of them with the entity beside the word: how often does the other hold it too?
+    both, one = F.count_if(F.col("texts") == 2), F.count_if(F.col("together") == 1)
+    kinds = pairs.where("near and documents = 2").groupBy("kind").agg((both / (both + one / 2 + 1)).alias("goes_with"))
+    surprise = -F.log(F.col("known") / F.lit(total))
+    proven = F.col("texts") * surprise >= float(np.log(LEAST_ODDS))
+    weight = F.when(proven & (F.col("texts") > 1), 1.0).when(F.col("near"), F.col("goes_with"))
+    disclosure = 1 + F.log(weight * F.col("together") / F.col("documents")) / surprise
+    return (
+        pairs.join(F.broadcast(kinds), "kind", "left")
+        .where(F.col("known") < total)
+        .groupBy("word")
+        .agg(F.max(disclosure).alias("disclosure"))
+        .where(F.col("disclosure") >= GENERALISE_FROM)
+    )
+
+
+def _places(keyed: DataFrame, words: DataFrame) -> DataFrame:
+    """doc_id, text_key, word, start, end wherever one of ``words`` stands outside an entity, and some other places."""
+    wanted = BitFilter.of(words, "word")
+    schema = T.StructType(
+        [keyed.schema["doc_id"]] + [T.StructField(c, T.LongType()) for c in ("text_key", "word", "start", "end")]
+    )
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(_SEPARATORS)
+        for batch in small_batches(batches):
+            rows, found = [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)]
+            for row, hashes in enumerate(hasher.documents(batch.column("text"))):
+                hit = wanted.test(hashes)
+                if hit.any():
+                    text = batch.column("text")[row].as_py()
+                    places, free = _words(text, personal_spans(text))
+                    hit &= free
+                    found.append(np.column_stack([hashes[hit].view(np.int64), places[hit]]))
+                    rows.append(np.full(hit.sum(), row))
+            owners = batch.select(["doc_id", "text_key"]).take(pa.array(np.concatenate(rows)))
+            columns = [pa.array(c) for c in np.concatenate(found).T.copy()]
+            yield pa.RecordBatch.from_arrays([*owners.columns, *columns], names=schema.names)
+
+    return keyed.mapInArrow(find, schema)
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data in every text: doc_id, text_key, spans, terms; one row per input row.
 
     ``spans`` holds the patterns' finds as (kind, start, end) in code points,
-    by kind and start. ``terms`` holds the revealing words near them as (start,
-    end, removed). ``text_key`` is a hash of the text and tells rows of a repeated doc_id
-    apart. Null and empty texts have no spans. Only doc_id and text are read.
+    by kind and start. ``terms`` holds the revealing words as (start, end,
+    removed), also those in texts without the entity. ``text_key`` is a hash of the text and tells rows of a
+    repeated doc_id apart. Null and empty texts have no spans. Only doc_id and text are read.
     """
     spark = documents.sparkSession
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -194,7 +274,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             documents.schema["doc_id"],
             T.StructField("text_key", T.LongType()),
             T.StructField("spans", T.ArrayType(SPAN)),
-            T.StructField("contexts", T.ArrayType(_CONTEXT)),
+            T.StructField("entities", T.ArrayType(_ENTITY)),
+            T.StructField("words", T.ArrayType(T.LongType())),
         ]
     )
     arrow = _arrow_schema(schema)
@@ -202,36 +283,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     keyed.mapInArrow(lambda batches: _scan(batches, arrow), schema).write.parquet(folder)
     found = spark.read.parquet(folder)
 
-    near = found.where(F.size("contexts") > 0).select("doc_id", "text_key", F.inline("contexts"))
-    pairs = (
-        near.groupBy("entity", "word")
-        .agg(
-            F.count_if("first").alias("together"),
-            F.approx_count_distinct("before").alias("before"),
-            F.approx_count_distinct("after").alias("after"),
-        )
-        .where((F.col("before") >= LEAST_NEIGHBOURS) & (F.col("after") >= LEAST_NEIGHBOURS))
-    )
-    pair_folder = new_folder(spark, "revealing-words")
-    pairs.write.parquet(pair_folder)
-    pairs = spark.read.parquet(pair_folder)
-    words = _documents_with(documents, pairs.select("word").distinct())
-    entities = (
-        near.groupBy("entity", "doc_id", "text_key").count().groupBy("entity").agg(F.count("*").alias("known"))
-    )
-    total = float(found.count())
-    surprise = -F.log(F.col("known") / F.lit(total))
-    disclosure = (F.log(F.col("together") / F.col("documents")) + surprise) / surprise
-    revealing = (
-        pairs.join(words, "word")
-        .join(entities, "entity")
-        .where("known < documents or known < %f" % total)
-        .select("entity", "word", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= GENERALISE_FROM)
-    )
+    word_folder = new_folder(spark, "disclosures")
+    _revealing_words(documents, found).write.parquet(word_folder)
+    revealing = spark.read.parquet(word_folder)
     term = F.struct("start", "end", (F.col("disclosure") >= REMOVE_FROM).alias("removed"))
     terms = (
-        near.join(revealing, ["entity", "word"])
+        _places(keyed, revealing)
+        .join(revealing, "word")
         .groupBy("doc_id", "text_key")
         .agg(F.array_sort(F.collect_set(term)).alias("terms"))
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "terms")
@@ -265,7 +323,7 @@ def sanitise_documents(documents: DataFrame) -> DataFrame:
     """
     found = (
         find_personal_data(documents)
-        .where((F.size("spans") > 0))
+        .where((F.size("spans") > 0) | (F.size("terms") > 0))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.first("spans").alias("_spans"), F.first("terms").alias("_terms"))
     )

@@ -206,6 +206,21 @@ def test_revealing_words_are_found_and_texts_sanitised(spark):
     assert all(clean[i] == text for i, text, _ in rows[30:])
 
 
+def test_names_are_found_beside_and_far_from_rare_addresses(spark):
+    rng = random.Random(8)  # all people and addresses are made up for the test
+    rows = []
+    for i in range(12):  # twice each: a full name right before the address
+        rows += [f"{sentence(rng, 20)} Jane{i}q Doe{i}q j{i}@mail.example {sentence(rng, 20)}" for _ in range(2)]
+    rows.append(f"{sentence(rng, 20)} Solo Onceseen once@mail.example {sentence(rng, 20)}")
+    rows += [f"Farhead {sentence(rng, 60)} far@mail.example" for _ in range(3)] + [f"{sentence(rng, 20)} Farhead"]
+    copied = f"Unrelated {sentence(rng, 80)} copy@mail.example"
+    rows += [copied, copied + " end"] + [sentence(rng, 40) for _ in range(400)]
+    table = spark.createDataFrame([(i, text, "x") for i, text in enumerate(rows)], DOCUMENT)
+    clean = [r.text for r in personal_data.sanitise_documents(table).orderBy("doc_id").collect()]
+    assert not re.search("Jane|Doe|Solo|Onceseen|Farhead|@", " ".join(clean))
+    assert all("Unrelated" in text for text in clean[29:31]) and clean[31:] == rows[31:]
+
+
 def test_classifiers_learn_from_labels(spark, nothing):
     rng = random.Random(6)
     rows, labels = [], []
