@@ -191,32 +191,27 @@ def _revealing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
     texts = chosen.rows(documents.select(own_key, "text"), "doc_id")
     copies = near_duplicates(texts).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("copy_of"))
 
-    count_folder = new_folder(spark, "word-counts")
-    _documents_with(documents, holders.select(F.explode("words").alias("word")).distinct()).write.parquet(count_folder)
-    # A word in more texts than this can't reach the threshold even if it is in all texts of an entity.
-    most_known = known.agg(F.max("known")).first()[0] or 1
-    most = most_known * (total / most_known) ** (1 - GENERALISE_FROM)
-    counts = spark.read.parquet(count_folder).where(F.col("documents") <= most)
-    beside = F.array_contains("beside", F.col("word")).alias("near")
     pair_folder = new_folder(spark, "revealing-words")
     (
         holders.select("row", "entities", F.explode("words").alias("word"))
-        .join(counts, "word")
-        .select("row", "word", "documents", F.inline("entities"))
-        .select("row", "word", "documents", "entity", "kind", beside)
-        .where("near or documents > 1")
+        .select("row", "word", F.inline("entities"))
+        .select("row", "word", "entity", "kind", F.array_contains("beside", F.col("word")).alias("near"))
         .join(known, "entity")
         .where("near or known > 1")
         .join(copies, "row", "left")
-        .groupBy("entity", "kind", "known", "word", "documents")
+        .groupBy("entity", "kind", "known", "word")
         .agg(
             F.count("*").alias("together"),
             F.count_distinct(F.coalesce("copy_of", "row")).alias("texts"),
             F.max("near").alias("near"),
         )
+        .where("near or texts > 1")
         .write.parquet(pair_folder)
     )
     pairs = spark.read.parquet(pair_folder)
+    count_folder = new_folder(spark, "word-counts")
+    _documents_with(documents, pairs.select("word").distinct()).write.parquet(count_folder)
+    pairs = pairs.join(spark.read.parquet(count_folder), "word")
     # Of words in two texts, one of them with the entity beside the word: how often does the other hold it too?
     both, one = F.count_if(F.col("texts") == 2), F.count_if(F.col("together") == 1)
     kinds = pairs.where("near and documents = 2").groupBy("kind").agg((both / (both + one / 2 + 1)).alias("goes_with"))
