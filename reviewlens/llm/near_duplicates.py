@@ -259,10 +259,18 @@ def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each component: that of its smallest doc_id.
 
-    Of rows that repeat a doc_id any one stays. Rows without a doc_id all stay,
-    since there is no telling which documents they are.
+    Rows that repeat a doc_id with different texts are documents of their own.
+    Rows without a doc_id all stay, since there is no telling which documents they are.
     """
-    found = near_duplicates(documents).where("doc_id = component_id")
-    kept = found.select(F.col("doc_id").alias("_kept")).distinct()
-    known = documents.join(kept, documents["doc_id"] == kept["_kept"], "left_semi")
-    return known.dropDuplicates(["doc_id"]).unionByName(documents.where("doc_id is null"))
+    known = documents.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"))
+    components = found.select(F.col("doc_id").alias("_row"), "component_id")
+    kept = (
+        known.select("doc_id", "_row")
+        .join(components, "_row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    one_each = known.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return one_each.unionByName(documents.where("doc_id is null"))

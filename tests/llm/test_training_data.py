@@ -93,6 +93,14 @@ def test_dropping_copies_keeps_one_row_each(spark):
     assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 5]
 
 
+def test_different_texts_of_one_id_both_stay(spark):
+    rng = random.Random(2)
+    one, other = sentence(rng, 30), sentence(rng, 30)
+    table = spark.createDataFrame([(1, one, "x"), (1, other, "x"), (2, one, "x")], DOCUMENT)
+    kept = near_duplicates.drop_near_duplicates(table).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, one), (1, other)])
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.RandomState(1)
