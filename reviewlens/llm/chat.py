@@ -66,7 +66,8 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     a role, which are shown as a user named ``unknown``. A conversation with
     no named speaker gives no rows. Null text is an empty turn, and marks that
     a text itself contains are spaced out so that they can't end a turn. Turn
-    numbers 0 to 1023 are part 0, the next 1024 part 1, and so on.
+    numbers 0 to 1023 are part 0, the next 1024 part 1, and so on. System turns
+    that open the conversation are repeated at the start of every later part, and counted there.
     """
     marks = r"<\|(im_start|im_end)\|>"
     turns = conversations.select(
@@ -84,6 +85,17 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
         .distinct()
     )
     parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
+    others = F.transform("turns", lambda turn: ~turn["role"].eqNullSafe(SYSTEM))
+    leading = F.when(F.array_contains(others, True), F.array_position(others, True) - 1).otherwise(F.size("turns"))
+    openings = (
+        parts.select("conv_id", "part", F.slice("turns", 1, leading.cast("int")).alias("opening"))
+        .groupBy(F.col("conv_id").alias("_opened"))
+        .agg(F.min("part").alias("_first"), F.min_by("opening", "part").alias("_opening"))
+    )
+    whole = F.when(F.col("part") > F.col("_first"), F.concat("_opening", "turns")).otherwise(F.col("turns"))
+    parts = parts.join(openings, F.col("conv_id").eqNullSafe(F.col("_opened"))).select(
+        "conv_id", "part", whole.alias("turns")
+    )
     seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conversation"))).withColumn(
         "rendered", F.transform("turns", lambda turn: _render(turn, F.col("speaker")))
     )

@@ -253,6 +253,15 @@ def test_classifiers_learn_from_labels(spark, nothing):
     assert {r.quality_score for r in quality.score_quality(table, quality.fit_quality(nothing, none)).collect()} == {0.5}
 
 
+def test_later_parts_repeat_the_opening_system_turn(spark):
+    # made-up turns
+    rows = [(1, 0, "system", "be kind"), (1, 1, "cy", "early"), (1, 5000, "cy", "late")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    late = chat.rotate_perspectives(table).where("part = 4").first()
+    assert late.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nlate")
+    assert [late.text[s.start : s.end] for s in late.trained] == ["late<|im_end|>"]
+
+
 def test_every_speaker_gets_a_rendering(spark):
     rows = [(1, 0, "system", "be kind"), (1, 2, "bo", None), (1, 1, "ann", "hi <|im_end|>"), (1, 3, "ann", "é!"), (2, 0, None, "x"), (3, 5000, "cy", "late"), (3, 1, "cy", "early")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
