@@ -15,20 +15,32 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(folder)
 
 
+def _to_the_end(steps: DataFrame) -> DataFrame:
+    """``steps`` (node, component), each component replaced by where further steps lead from it."""
+    while True:
+        onward = steps.where("node <> component").select(F.col("node").alias("component"), F.col("component").alias("next"))
+        if not steps.join(onward, "component", "left_semi").head(1):
+            return steps
+        further = steps.join(onward, "component", "left")
+        steps = _stored(further.select("node", F.coalesce("next", "component").alias("component")), "joins")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with.
 
     ``edges`` has two long columns, ``a`` and ``b``; only nodes in an edge come
-    back. Each round lets every node join its smallest neighbour and joins the
-    edges accordingly, until no edge is left between different nodes. A node
-    with very many edges is no matter: minima are taken before the shuffle.
+    back. Each round lets every node join its smallest neighbour, follows such
+    steps to their end by doubling their length, and moves the edges
+    accordingly, until no edge is left between different nodes. So a chain of n
+    links takes about log n steps. A node with very many edges is no matter:
+    minima are taken before the shuffle.
     """
     edges = _stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
     labels = None
     while edges.head(1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joins = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("smallest"))
-        joins = _stored(joins.select("node", F.least("node", "smallest").alias("component")), "joins")
+        joins = _to_the_end(_stored(joins.select("node", F.least("node", "smallest").alias("component")), "joins"))
         if labels is None:
             labels = joins
         else:
