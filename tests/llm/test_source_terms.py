@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import numpy as np
+
 from reviewlens.llm import source_terms
 
 SCHEMA = "text string, lang string, source string, term string, group string, value int"
@@ -61,13 +63,16 @@ def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(source_terms, "_STRETCH_BYTES", 200)
     monkeypatch.setattr(source_terms, "_PARTITIONS_TOGETHER", 2)
     monkeypatch.setattr(source_terms, "_BATCH_ROWS", 3)
+    monkeypatch.setattr(source_terms, "_STRETCH_DOCUMENTS", 4)
     assert found_rows(spark, rows) == expected
 
 
 def test_counts_beyond_64_bits_of_billionths(spark):
+    expected = 1 + 10**9 * 20_000_000_002 // 30_000_000_010
+    assert source_terms.share(np.array([20_000_000_000]), 30_000_000_000, 5).tolist() == [expected]
     row = spark.createDataFrame([(20_000_000_000, 30_000_000_000, 5)], "count long, total long, terms long")
-    share = row.select(source_terms._share(row["count"], row.total, row.terms)).first()[0]
-    assert share == 1 + 10**9 * 20_000_000_002 // 30_000_000_010
+    columns = source_terms.share(row["count"], row.total, row.terms, source_terms._div)
+    assert row.select(columns).first()[0] == expected
 
 
 def test_without_terms_or_rows(spark):
