@@ -27,6 +27,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ids are spelled out in blocks of this many.
 _BLOCK = 1 << 16
+# Texts are encoded in batches of about this many bytes; their ids take more room than they do.
+_BATCH_BYTES = 1 << 21
 
 
 def default_tokenizer() -> str:
@@ -183,7 +185,7 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = kept_encoder(sent, BytePairTokenizer)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most_bytes=_BATCH_BYTES):
             ids = list(coder.encode(batch.column("text").to_pylist()))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
@@ -206,7 +208,7 @@ def token_round_trip(documents: DataFrame, tokenizer: str | None = None) -> Data
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = kept_encoder(sent, BytePairTokenizer)
         decimals = _Spelling([b"%d," % i for i in range(1 << 17)])
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most_bytes=_BATCH_BYTES):
             counts, ids_digests, text_digests = [], [], []
             for ids in coder.encode(batch.column("text").to_pylist()):
                 counts.append(len(ids))

@@ -20,10 +20,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Cached pieces; beyond that many the cache starts afresh, to bound memory.
-MOST_PIECES = 600_000
+# Cached pieces, and characters and bytes of ids in them; beyond that the cache starts afresh, to bound memory.
+MOST_PIECES = 400_000
+MOST_CACHED = 1 << 25
 # Texts are taken together up to about this many characters.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 20
 
 # Spaces at which a text can't be cut; while it is cut up, a private-use character stands for them.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -74,6 +75,7 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: list[str], cut: bool = True):
         self._encode, self._special, self._cut = encode, [*special, _STAND_IN], cut
         self._known: dict[str, bytes] = {}
+        self._cached = 0
 
     def _learn(self, new: set[str]) -> None:
         """Encode pieces that aren't known yet."""
@@ -85,6 +87,7 @@ class PieceEncoder:
             self._known[piece] = ids.tobytes()
         for piece in stopped:
             self._known[piece] = self._known[piece[:-1]] + self._known[" " + piece[-1]]
+        self._cached += sum(len(piece) + len(self._known[piece]) for piece in (*new, *stopped))
 
     def _cut_and_encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of texts that can be cut.
@@ -100,8 +103,9 @@ class PieceEncoder:
         firsts = [" " + pieces[i] for i in which[bounds[:-1]].tolist()]
         which[bounds[:-1]] = len(pieces) + np.arange(len(firsts))
         pieces += firsts
-        if len(self._known) > MOST_PIECES:
+        if len(self._known) > MOST_PIECES or self._cached > MOST_CACHED:
             self._known.clear()
+            self._cached = 0
         found = list(map(self._known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
         self._learn({pieces[i] for i in new})
