@@ -20,7 +20,7 @@ the shuffle, so a hot group of copies costs one row per task, not one per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,7 +124,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def _audit_rows(rows_in, rows_distinct, rows_rated, rows_clean) -> list:
+def audit_rows(rows_in, rows_distinct, rows_rated, rows_clean) -> list:
     before = [rows_in, rows_distinct, rows_rated]
     after = [rows_distinct, rows_rated, rows_clean]
     return [
@@ -154,12 +154,48 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(rated).alias("rows_rated"),
         F.count_if(rated & is_nonblank_text("text")).alias("rows_clean"),
     )
-    rows = _audit_rows(
+    rows = audit_rows(
         F.col("rows_in"), F.col("rows_distinct"), F.col("rows_rated"), F.col("rows_clean")
     )
     return totals.select(F.inline(F.array(*rows)))
 
 
+def clean_and_count(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """The clean reviews, and an observation of what each step keeps, for :func:`observed_audit`.
+
+    Both come from one duplicate removal: the rows are counted as they leave it,
+    while the clean ones are written.
+    """
+    counts = Observation()
+    row = "__row"
+    copies = (
+        raw.select(F.struct(*_comparable_columns(raw)).alias("__key"), F.struct("*").alias(row))
+        .groupBy("__key")
+        .agg(F.any_value(row).alias(row), F.count(F.lit(1)).alias("__copies"))
+        if _has_maps(raw)
+        else raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    )
+    distinct = copies.select(f"{row}.*", "__copies") if _has_maps(raw) else copies
+    rated, clean = is_valid_rating("rating"), is_valid_rating("rating") & is_nonblank_text("text")
+    observed = distinct.observe(
+        counts,
+        F.sum("__copies").alias("rows_in"),
+        F.count(F.lit(1)).alias("rows_distinct"),
+        F.count_if(rated).alias("rows_rated"),
+        F.count_if(clean).alias("rows_clean"),
+    )
+    kept = observed.where(clean).drop("__copies").transform(fill_helpful_votes).transform(with_derived_columns)
+    return kept, counts
+
+
+def observed_audit(spark: SparkSession, counts: Observation) -> DataFrame:
+    """The rows of :func:`cleaning_audit`, once the clean reviews that were counted are written."""
+    seen = counts.get
+    names = ("rows_in", "rows_distinct", "rows_rated", "rows_clean")
+    one = spark.range(1).select(*[F.lit(seen[n] or 0).cast("bigint").alias(n) for n in names])
+    return one.select(F.inline(F.array(*audit_rows(*map(F.col, names)))))
+
+
 def clean_review_records(parsed: DataFrame) -> DataFrame:
     """Clean parsed review lines like raw reviews.
 

@@ -20,11 +20,21 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import cleaning, enrich, features, findings, reports, text_model, topk
+from reviewlens.operators import (
+    cleaning,
+    deliveries,
+    enrich,
+    features,
+    findings,
+    reports,
+    text_model,
+    topk,
+)
 from reviewlens.plans import review_view, suites
 from reviewlens.schema import CLEAN_SCHEMA, PRODUCT_SCHEMA
 from reviewlens.session import new_folder
 from reviewlens.sources import review_files, sinks
+from reviewlens.sources.published import PublishedTables
 from reviewlens.sources.tables import (
     read_optional_table,
     read_review_lines,
@@ -345,6 +355,23 @@ def combined_clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def arrived_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parsed records of the inbox files, each with the time its file arrived."""
+    lines = inbox_lines(spark, base_dir)
+    files = lines.groupBy("file_name").agg(F.min("arrived_at").cast("timestamp").alias("arrived_at"))
+    return review_files.parse_review_lines(lines).drop("corrupt_record").join(files, "file_name")
+
+
+def incremental_clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start a clean set from the raw reviews, then add the delivered files to it.
+
+    Returns the reviews that each file added.
+    """
+    tables = PublishedTables(spark, new_folder(spark, "review-store"))
+    deliveries.start_clean_set(tables, read_reviews(spark, base_dir))
+    return deliveries.add_deliveries(tables, arrived_records(spark, base_dir))
+
+
 def prepare_report_input(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = review_files.parse_review_lines(read_review_lines(spark, base_dir))
     objects = parsed.where(parsed.corrupt_record.isNull())

@@ -167,13 +167,13 @@ def run_cleaning(
     """
     stage = "cleaning"
     clean_path = os.path.join(out_root, "clean_reviews")
-    clean = cleaning.clean_reviews(raw)
+    clean, counts = cleaning.clean_and_count(raw)
     sinks.write_parquet(clean.select(*columns) if columns else clean, clean_path)
     manifest.add(stage, "clean_reviews", "stored", spark.read.parquet(clean_path).count(), clean_path)
     for name, table in (
         ("dataset_profile", cleaning.dataset_profile(raw)),
         ("null_profile", cleaning.null_profile(raw)),
-        ("cleaning_audit", cleaning.cleaning_audit(raw)),
+        ("cleaning_audit", cleaning.observed_audit(spark, counts)),
     ):
         store_result(table, os.path.join(out_root, name), name, stage, manifest)
     if jsonl:
