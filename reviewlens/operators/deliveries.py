@@ -45,7 +45,8 @@ def start_clean_set(tables: PublishedTables, raw: DataFrame) -> None:
     before = tables.current()
     keyed = raw.withColumn(DIGEST, digest(*raw.columns))
     clean, rejected = tables.new_folder("clean_reviews"), tables.new_folder("rejected_records")
-    sinks.write_parquet(clean_reviews(keyed).select(*CLEAN_COLUMNS, DIGEST), clean)
+    no_file = F.lit(None).cast("string").alias("file_name")
+    sinks.write_parquet(clean_reviews(keyed).select(no_file, *CLEAN_COLUMNS, DIGEST), clean)
     sinks.write_parquet(keyed.where(~_valid()).select(DIGEST).distinct(), rejected)
     tables.publish({"clean_reviews": [clean], "rejected_records": [rejected], "arrival_audit": []}, before)
 

@@ -17,10 +17,10 @@ join carries one row per product instead of one per review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import review_count, round_half_up
+from reviewlens.functions.columns import customer_type, review_count, round_half_up
 
 META_KEY = "parent_asin"
 
@@ -57,7 +57,7 @@ def enrich_with_metadata(clean: DataFrame, products: DataFrame) -> DataFrame:
     Reviews without a product id cannot match. They get join keys spread by
     their content, so that they don't all land in one shuffle partition.
     """
-    names = metadata_columns(products)
+    names = metadata_columns(products, clashing=clean.columns)
     meta = unique_metadata(products).select(
         F.col(META_KEY).alias("__product"), *[F.col(c).alias(n) for c, n in names.items()]
     )
@@ -149,3 +149,45 @@ def category_performance(clean: DataFrame, products: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("review_count"), F.asc_nulls_first("main_category"))
     )
+
+
+CUBE_DIMENSIONS = ("category", "year", "customer_type")
+
+
+def review_cube(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Review figures for every combination of store category, year and purchase type, with all subtotals.
+
+    A dimension that a subtotal leaves out is null and flagged. Numbers of different
+    products and reviewers can't be added up from finer groups, so each is
+    counted from its own distinct pairs; all else comes from one small table of sums.
+    """
+    meta = unique_metadata(products, ["main_category"])
+    rows = clean.join(meta, META_KEY, "left").select(
+        F.lower(F.trim("main_category")).alias("category"),
+        F.col("review_year").alias("year"),
+        customer_type("verified_purchase").alias("customer_type"),
+        META_KEY, "user_id", "rating", "helpful_vote",
+    )
+    sums = rows.groupBy(*CUBE_DIMENSIONS).agg(
+        review_count(), F.sum("rating").alias("ratings"), F.sum("helpful_vote").alias("votes")
+    )
+    totals = [F.sum(c).alias(c) for c in ("review_count", "ratings", "votes")]
+
+    def cube(table: DataFrame, *measures: Column) -> DataFrame:
+        return table.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("left_out"), *measures)
+
+    parts = cube(sums, *totals)
+    for column, name in ((META_KEY, "product_count"), ("user_id", "reviewer_count")):
+        pairs = rows.where(F.col(column).isNotNull()).select(*CUBE_DIMENSIONS, column).distinct()
+        parts = parts.unionByName(cube(pairs, F.count_distinct(column).alias(name)), allowMissingColumns=True)
+    measures = ("review_count", "ratings", "votes", "product_count", "reviewer_count")
+    whole = parts.groupBy(*CUBE_DIMENSIONS, "left_out").agg(*[F.max(m).alias(m) for m in measures])
+    flags = ("all_categories", "all_years", "all_customer_types")
+    return whole.select(
+        *CUBE_DIMENSIONS,
+        *[(F.col("left_out").bitwiseAND(4 >> i) != 0).alias(flag) for i, flag in enumerate(flags)],
+        "review_count",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("product_count", "reviewer_count")],
+        round_half_up(F.col("ratings") / F.col("review_count"), 2).alias("average_rating"),
+        round_half_up(F.col("votes") / F.col("review_count"), 2).alias("average_helpful_votes"),
+    )

@@ -426,13 +426,18 @@ def product_rating_trend(clean: DataFrame) -> DataFrame:
     )
 
 
+def text_words() -> Column:
+    """The runs of letters in ``text`` in lower case, in order."""
+    return F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower)
+
+
 def review_words_by_sentiment(clean: DataFrame) -> DataFrame:
     """For every word in review texts, how many positive, neutral and negative reviews use it.
 
     Words are runs of letters in lower case. A review counts once for a word
     however often it uses it.
     """
-    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower))
+    words = F.array_distinct(text_words())
     used = clean.select(sentiment("rating").alias("label"), F.explode(words).alias("word"))
     counts = {f"{label.lower()}_reviews": F.count_if(F.col("label") == label) for label in SENTIMENT_LABELS}
     totals = used.groupBy("word").agg(*[n.alias(name) for name, n in counts.items()])

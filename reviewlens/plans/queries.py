@@ -15,6 +15,7 @@ action.
 from __future__ import annotations
 
 import logging
+import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,16 @@ from reviewlens.operators import (
     deliveries,
     enrich,
     features,
+    figures,
     findings,
+    patterns,
     reports,
     text_model,
     topk,
 )
 from reviewlens.plans import review_view, suites
-from reviewlens.schema import CLEAN_SCHEMA, PRODUCT_SCHEMA
-from reviewlens.session import new_folder
+from reviewlens.schema import ANALYSED_COLUMNS, CLEAN_SCHEMA, PRODUCT_SCHEMA, select_available
+from reviewlens.session import new_folder, work_dir
 from reviewlens.sources import review_files, sinks
 from reviewlens.sources.published import PublishedTables
 from reviewlens.sources.tables import (
@@ -349,10 +352,8 @@ def combined_clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw reviews and delivered files cleaned as one set, so that a review in both counts once."""
     delivered = review_files.records(scan_review_folder(spark, base_dir))
     both = read_reviews(spark, base_dir).unionByName(delivered, allowMissingColumns=True)
-    return cleaning.clean_reviews(both).select(
-        "asin", "parent_asin", "rating", "title", "text", "verified_purchase", "helpful_vote", "review_length",
-        F.col("review_year").alias("year"), F.col("review_month").alias("month"),
-    )
+    clean = cleaning.clean_reviews(both).withColumnsRenamed({"review_year": "year", "review_month": "month"})
+    return select_available(clean, ANALYSED_COLUMNS)
 
 
 def arrived_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,6 +373,14 @@ def incremental_clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.add_deliveries(tables, arrived_records(spark, base_dir))
 
 
+def product_figures_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures of every product that the delivered files change, before and after."""
+    tables = PublishedTables(spark, new_folder(spark, "review-store"))
+    deliveries.start_clean_set(tables, read_reviews(spark, base_dir))
+    figures.start_product_figures(tables, tables.read("clean_reviews"))
+    return figures.update_product_figures(tables, deliveries.add_deliveries(tables, arrived_records(spark, base_dir)))
+
+
 def prepare_report_input(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = review_files.parse_review_lines(read_review_lines(spark, base_dir))
     objects = parsed.where(parsed.corrupt_record.isNull())
@@ -409,19 +418,25 @@ def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ round trips
 
 
+def published_results(spark: SparkSession) -> PublishedTables:
+    """Results that keep their place from run to run, each run replacing them in one step."""
+    return PublishedTables(spark, os.path.join(work_dir(spark), "published-results"))
+
+
 def write_clean_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the clean set as JSON Lines in a fresh folder and read it back."""
-    path = new_folder(spark, "clean-jsonl")
-    sinks.write_jsonl(clean_review_set(spark, base_dir), path)
-    return sinks.read_jsonl(spark, path, CLEAN_SCHEMA)
+    """Store the clean set as JSON Lines in place of the earlier one and read it back."""
+    clean = clean_review_set(spark, base_dir)
+    folder = published_results(spark).replace("clean_reviews_jsonl", lambda path: sinks.write_jsonl(clean, path))
+    return sinks.read_jsonl(spark, folder, CLEAN_SCHEMA)
 
 
 def write_result_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the most helpful reviews as CSV in a fresh folder and read them back."""
+    """Store the most helpful reviews as CSV in place of the earlier ones and read them back."""
     result = topk.most_helpful_reviews(clean_review_set(spark, base_dir))
-    path = new_folder(spark, "most-helpful-csv")
-    sinks.write_csv(result, path, single_file=True)
-    return sinks.read_csv(spark, path, result.schema)
+    folder = published_results(spark).replace(
+        "most_helpful_reviews", lambda path: sinks.write_csv(result, path, single_file=True)
+    )
+    return sinks.read_csv(spark, folder, result.schema)
 
 
 def encode_nested_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -548,3 +563,22 @@ def category_bestsellers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_rating_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.catalog_rating_check(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))
+
+
+def review_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary table for dashboards, stored in place of the earlier one."""
+    cube = enrich.review_cube(clean_review_set(spark, base_dir), product_metadata(spark, base_dir))
+    folder = published_results(spark).replace("review_cube", lambda path: sinks.write_parquet(cube, path))
+    return spark.read.parquet(folder)
+
+
+def product_complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patterns.product_complaint_words(clean_review_set(spark, base_dir))
+
+
+def reviewed_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patterns.reviewed_together(clean_review_set(spark, base_dir))
+
+
+def copied_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patterns.copied_review_texts(clean_review_set(spark, base_dir))

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewlens.operators import cleaning, enrich, features, findings, reports, topk
-from reviewlens.schema import CLEAN_COLUMNS, MissingColumnsError
-from reviewlens.sources import review_files, saved_results, sinks
+from reviewlens.schema import CLEAN_COLUMNS, PRODUCT_SCHEMA, MissingColumnsError
+from reviewlens.sources import metadata_files, review_files, saved_results, sinks
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -199,6 +199,27 @@ def run_file_ingest(
     return clean_path
 
 
+def run_enrichment(
+    spark: SparkSession, clean: DataFrame, metadata_folder: str, out_root: str, manifest: Manifest
+) -> DataFrame:
+    """Attach whatever product metadata file lies in ``metadata_folder`` to the clean reviews and store the result.
+
+    The manifest says which file was used. Without one it records a skip, and all metadata columns stay null.
+    """
+    stage, name = "enrichment", "product_metadata"
+    path = metadata_files.find_metadata_file(spark, metadata_folder)
+    if path is None:
+        products = spark.createDataFrame([], PRODUCT_SCHEMA)
+        manifest.add(stage, name, "skipped", detail=f"none of {', '.join(metadata_files.CANDIDATES)} in {metadata_folder}")
+    else:
+        products = metadata_files.read_metadata_file(spark, path)
+        manifest.add(stage, name, "used", path=path)
+    enriched = os.path.join(out_root, "enriched_reviews")
+    sinks.write_parquet(enrich.enrich_with_metadata(clean, products), enriched)
+    manifest.add(stage, "enriched_reviews", "stored", path=enriched)
+    return spark.read.parquet(enriched)
+
+
 def run_rating_reports(spark: SparkSession, clean_path: str, out_root: str, manifest: Manifest) -> None:
     """Stage two over the stored clean set."""
     clean = spark.read.parquet(clean_path)

@@ -109,6 +109,11 @@ SUMMARY_SCHEMA = T.StructType(
 )
 SUMMARY_COLUMNS = tuple(f.name for f in SUMMARY_SCHEMA.fields)
 
+# What the rating reports look at.
+ANALYSED_COLUMNS = (
+    "asin", "parent_asin", "rating", "title", "text", "verified_purchase", "helpful_vote", "review_length", "year", "month",
+)
+
 
 class MissingColumnsError(ValueError):
     """A report was asked for on a table that lacks columns it needs."""

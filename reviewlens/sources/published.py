@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -96,6 +97,17 @@ class PublishedTables:
             raise ChangedMeanwhileError(f"{self.root} has changed since version {before.number}") from error
         return after
 
+    def replace(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` store a table in a new folder, then make that the table's contents; returns the folder."""
+        folder = self.new_folder(name)
+        write(folder)
+        while True:
+            try:
+                self.publish({name: [folder]})
+                return folder
+            except ChangedMeanwhileError:
+                continue  # another table or an older state of this one; this one still replaces it
+
     def unused_folders(self) -> list[str]:
         """Data folders that are not part of the current version."""
         used = {folder for folders in self.current().tables.values() for folder in folders}

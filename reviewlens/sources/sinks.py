@@ -3,8 +3,8 @@
 Spark's own writers commit output atomically per job and raise write errors.
 Writers never remove existing data: each writes into a folder that must not
 exist yet (jobs take a fresh one per run, see ``session.new_folder``), and
-writing where output already lies is an error. A rerun therefore replaces
-earlier output by writing a new folder, never by deleting a caller's path.
+writing where output already lies is an error. To replace earlier output under a
+name that stays, publish the new folder (see ``published.PublishedTables``).
 Readers take the schema of what was written, so no inference pass is needed
 and types survive the round trip.
 
@@ -52,9 +52,11 @@ _CSV_READ = {
 }
 
 _NESTED = (T.ArrayType, T.StructType, T.MapType)
+# Ends the names of columns that hold nested values as JSON text.
+NESTED_SUFFIX = "_json"
 
 
-def encode_nested_columns(df: DataFrame, suffix: str = "_json") -> DataFrame:
+def encode_nested_columns(df: DataFrame, suffix: str = NESTED_SUFFIX) -> DataFrame:
     """Replace each array, struct or map column with its compact JSON text.
 
     The new column, named ``<name><suffix>``, keeps the old column's place.
