@@ -17,12 +17,18 @@ NAMELESS = "unknown"
 # Turns are grouped by number, so a conversation of any length is spread over
 # tasks in parts of this many turn numbers.
 PART_TURNS = 1024
+_MARKS = r"<\|(im_start|im_end)\|>"
+
+
+def _spaced_out(text: Column) -> Column:
+    """A text in which nothing can be taken for the start or end of a turn."""
+    return F.regexp_replace(text, _MARKS, "<| $1 |>")
 
 
 def _render(turn: Column, speaker: Column) -> Column:
     """(header, body, whether the body is trained) of one turn seen from ``speaker``."""
     own = turn["role"].eqNullSafe(speaker)
-    name = F.coalesce(turn["role"], F.lit(NAMELESS))
+    name = F.regexp_replace(_spaced_out(F.coalesce(turn["role"], F.lit(NAMELESS))), r"[\r\n]+", " ")
     header = (
         F.when(own, F.lit("assistant"))
         .when(turn["role"] == SYSTEM, F.lit(SYSTEM))
@@ -65,18 +71,18 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     turns stay system turns and are nobody's perspective, as are turns without
     a role, which are shown as a user named ``unknown``. A conversation with
     no named speaker gives no rows. Null text is an empty turn, and marks that
-    a text itself contains are spaced out so that they can't end a turn. Turn
+    a text or name itself contains are spaced out so that they can't end a turn,
+    as are line breaks in names. Turn
     numbers 0 to 1023 are part 0, the next 1024 part 1, and so on. System turns
     that open the conversation are repeated at the start of every later part, and counted there.
     """
-    marks = r"<\|(im_start|im_end)\|>"
     turns = conversations.select(
         "conv_id",
         F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("long").alias("part"),
         F.struct(
             F.col("turn").cast("long").alias("turn"),
             F.col("role").cast("string").alias("role"),
-            F.regexp_replace(F.coalesce("text", F.lit("")), marks, "<| $1 |>").alias("text"),
+            _spaced_out(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("said"),
     )
     speakers = (

@@ -11,7 +11,7 @@ from reviewlens.session import new_folder
 HEAVY_SHARE = 1000
 
 
-def join_by_key(rows: DataFrame, keys: DataFrame, key: str, count: str) -> DataFrame:
+def join_by_key(rows: DataFrame, keys: DataFrame, key: list[str], count: str) -> DataFrame:
     """Every row of ``rows`` with the columns of its key's row in ``keys``, which has all keys of ``rows``.
 
     ``count`` in ``keys`` says how many rows have the key. Rows of heavy keys
@@ -24,5 +24,5 @@ def join_by_key(rows: DataFrame, keys: DataFrame, key: str, count: str) -> DataF
     keys = spark.read.parquet(folder)
     heavy = F.col(count) > max(1, rows.count() // HEAVY_SHARE)
     few = F.broadcast(keys.where(heavy))
-    others = rows.join(few.select(key), key, "left_anti").join(keys.where(~heavy), key)
+    others = rows.join(few.select(*key), key, "left_anti").join(keys.where(~heavy), key)
     return rows.join(few, key).unionByName(others).drop(count)

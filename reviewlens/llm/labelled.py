@@ -30,6 +30,7 @@ def learners(documents: DataFrame, labels: DataFrame, label: str, most: int) ->
         .agg(F.max(F.col(label).cast("int")).alias("label"))
     )
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATE_EVERY)) == 0
-    return documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select(
+    texts = documents.select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select(
         "text", "label", calibrates.alias("calibrates")
     )

@@ -129,10 +129,13 @@ def mixed_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
 
     Rows are spread by a hash, so that long documents and copies don't come in a row.
     """
-    mixed = mix_sources(documents, seed).where("copies > 0")
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
-    spread = F.xxhash64("doc_id", "text", "_copy")
-    return mixed.select("*", copy).repartition(spread).select(*documents.columns)
+    # Rows are packed up, so that no column of theirs can clash.
+    packed = F.struct(*documents.columns).alias("document")
+    sized = documents.select(packed, "doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = _take(documents.sparkSession, sized, ["document"], seed).where("copies > 0")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    spread = F.xxhash64("document.doc_id", "document.text", "copy")
+    return mixed.select("document", copy).repartition(spread).select("document.*")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.bit_filter import BitFilter
 from reviewlens.llm.components import connected_components
+from reviewlens.llm.heavy_keys import join_by_key
 from reviewlens.llm.words import WordHasher, mix, shingles, small_batches
 from reviewlens.session import new_folder
 
@@ -221,7 +222,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     with_words = signatures.where("n_shingles > 0 and doc_id is not null")
 
     key = ["key_1", "key_2", "n_shingles"]
-    classes = with_words.groupBy(*key).agg(F.min("doc_id").alias("class_id"))
+    classes = with_words.groupBy(*key).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("rows"))
     of_class = classes.select(F.col("class_id").alias("doc_id")).distinct()
     class_folder = new_folder(spark, "classes")
     with_words.join(of_class, "doc_id", "left_semi").select("doc_id", "bands", "sketch").write.parquet(class_folder)
@@ -241,11 +242,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     grouped = chosen.rows(texts, "doc_id").join(members, "doc_id")
     by_task = _in_blocks(grouped, "component", F.col("members")).select("task", "doc_id", "text")
     links = by_task.repartition("task").sortWithinPartitions("task", "doc_id").mapInArrow(_exact_links, "a long, b long")
-    same_text = with_words.join(classes, key).select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    linked = connected_components(links.unionByName(same_text))
+    # Only classes are linked, so exact copies don't meet. An id with several texts links their classes.
+    repeated = with_words.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1")
+    same_id = with_words.join(repeated, "doc_id").join(classes, key)
+    linked = connected_components(links.unionByName(same_id.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
+    named = classes.join(linked, F.col("class_id") == F.col("node"), "left").select(
+        *key, "rows", F.coalesce("component", "class_id").alias("component")
+    )
+    found = join_by_key(with_words.select("doc_id", *key), named, key, "rows")
+    of_document = found.groupBy("doc_id").agg(F.min("component").alias("component"))
     return (
         signatures.select("doc_id", "n_shingles")
-        .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(of_document, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
 
@@ -262,8 +270,11 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id with different texts are documents of their own.
     Rows without a doc_id all stay, since there is no telling which documents they are.
     """
-    known = documents.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"))
+    # Rows are packed up, so that no column of theirs can clash.
+    known = documents.where("doc_id is not null").select(
+        "doc_id", F.struct(*documents.columns).alias("document"), F.xxhash64("doc_id", "text").alias("_row")
+    )
+    found = near_duplicates(known.select(F.col("_row").alias("doc_id"), "document.text"))
     components = found.select(F.col("doc_id").alias("_row"), "component_id")
     kept = (
         known.select("doc_id", "_row")
@@ -272,5 +283,5 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "_row")).alias("first"))
         .select("first._row")
     )
-    one_each = known.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    one_each = known.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("document.*")
     return one_each.unionByName(documents.where("doc_id is null"))

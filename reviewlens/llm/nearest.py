@@ -37,7 +37,7 @@ class HashTables:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self._k, self._ids, self._vectors = k, ids, vectors
         squares = (vectors**2).sum(axis=1)
-        longest = squares.max()
+        longest = self._longest = squares.max()
         rest = np.sqrt(np.maximum(longest - squares, 0))
         scaled = np.column_stack([vectors, rest]) / np.sqrt(longest)
         random = np.random.RandomState(_SEED)
@@ -82,10 +82,12 @@ class HashTables:
             else:
                 found[:] = True
             rows = np.flatnonzero(found & (self._ids != own))
-            scores = self._vectors[rows] @ query
             if len(rows) > self._k:
-                kth = np.partition(scores, -self._k)[-self._k]
-                rows, scores = rows[scores >= kth], scores[scores >= kth]
+                # Products of many rows at once can differ in the last bits between equal rows.
+                rough = self._vectors[rows] @ query
+                kth = np.partition(rough, -self._k)[-self._k]
+                rows = rows[rough >= kth - 1e-9 * np.sqrt(self._longest * (query**2).sum())]
+            scores = (self._vectors[rows] * query).sum(axis=1)
             ids = self._ids[rows]
             best = np.lexsort((ids, -scores))[: self._k]
             yield ids[best], scores[best]

@@ -322,15 +322,17 @@ def sanitise_documents(documents: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.first("spans").alias("_spans"), F.first("terms").alias("_terms"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    # Rows are packed up, so that no column of theirs can clash.
+    rows = documents.select(F.struct(*documents.columns).alias("_row"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_row.text") == F.col("_key"))
 
     @F.udf("string", useArrow=True)
     def cleaned(text, spans, terms):
         return text if spans is None else _sanitise(text, spans, terms)
 
-    text = cleaned("text", "_spans", "_terms")
-    joined = documents.join(found, same, "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])
+    text = cleaned("_row.text", "_spans", "_terms")
+    joined = rows.join(found, same, "left")
+    return joined.select(*[(text if c == "text" else F.col("_row")[c]).alias(c) for c in documents.columns])
 
 
 def _joined(spans: Column) -> Column:

@@ -169,7 +169,7 @@ def simhash_duplicates(documents: DataFrame) -> DataFrame:
     )
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     named = groups.join(names, "component").select("fingerprint", "component_id", "rows")
-    return join_by_key(stored, named, "fingerprint", "rows").select("doc_id", "fingerprint", "component_id")
+    return join_by_key(stored, named, ["fingerprint"], "rows").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
