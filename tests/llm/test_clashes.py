@@ -26,10 +26,10 @@ def test_pipeline_survives_clashing_columns_and_odd_rows(spark, tmp_path):
     rng = random.Random(3)
     words = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "ir", "ost", "umble")]
     rows = []
-    for i in range(60):
+    for i in range(600):
         text = " ".join(rng.choices(words, k=40)) + (" nasty vile" if i % 5 == 0 else f" mail a{i}@x.org")
         rows.append((i, text, "en", f"s{i % 3}", len(text)))
-    rows += [(None, None, None, None, None), (61, "", "en", None, 0), (62, "x" * 300_000, "en", "s1", 300_000), *rows[1:4]]
+    rows += [(None, None, None, None, None), (601, "", "en", None, 0), (602, "x" * 300_000, "en", "s1", 300_000), *rows[1:4]]
     base_dir = folder(spark, str(tmp_path / "odd"), rows)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -40,7 +40,7 @@ def test_pipeline_survives_clashing_columns_and_odd_rows(spark, tmp_path):
         docs = spark.read.parquet(path)
         assert docs.where(" or ".join(f"{c} <> '{c}'" for c in CLASHING)).count() == 0
     encoded = corpus_pipeline.run(spark, base_dir)
-    assert encoded.count() > 10
+    assert encoded.count() > 400
     assert corpus_pipeline.run(spark, folder(spark, str(tmp_path / "empty"), [])).count() == 0
 
 
