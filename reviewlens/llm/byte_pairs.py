@@ -20,12 +20,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, looked_up, send_tokenizer
+from reviewlens.llm.pieces import PieceEncoder, can_cut, kept_encoder, looked_up, send_tokenizer
 from reviewlens.llm.words import small_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Ids are spelled out in blocks of this many.
+# Ids are spelled out, and pairs looked up, in blocks of this many.
 _BLOCK = 1 << 16
 # Texts are encoded in batches of about this many bytes; their ids take more room than they do.
 _BATCH_BYTES = 1 << 21
@@ -86,16 +86,20 @@ class BytePairTokenizer:
         self._text = _Spelling(strings)
         self._split = regex.compile(_SPLIT)
         self._cut_out = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self._pieces = PieceEncoder(self._encode_strings, list(self._special))
+        self._pieces = PieceEncoder(self._encode_strings, self._encode_spaced, list(self._special))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the rule that merges each pair, or -1."""
+        if len(left) > _BLOCK:
+            blocks = (slice(at, at + _BLOCK) for at in range(0, len(left), _BLOCK))
+            return np.concatenate([self._ranks(left[block], right[block]) for block in blocks])
         pairs = left << 32 | right
         at = np.searchsorted(self._sorted, pairs)
         at[at == len(self._sorted)] = 0
         return np.where(self._sorted[at] == pairs, self._rank[at], -1)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, none of them empty, and how many each has."""
         data = [w.encode() for w in words]
         lengths = np.array([len(d) for d in data], np.int64)
         ends = np.cumsum(lengths)
@@ -105,7 +109,7 @@ class BytePairTokenizer:
         after, before = np.arange(1, n + 1), np.arange(-1, n)
         after[ends - 1] = n
         before[ends - lengths] = n
-        after, before, symbols = np.append(after, n), before[: n + 1], np.append(symbols, -1)
+        after, symbols = np.append(after, n), np.append(symbols, -1)
         before[n] = n
 
         positions: dict[int, list[np.ndarray]] = {}
@@ -149,21 +153,27 @@ class BytePairTokenizer:
             index(np.concatenate([before[places], places]))
 
         kept = symbols[:n] >= 0
-        return cut_up(symbols[:n][kept].astype("<i4"), np.cumsum(kept)[ends - 1])
+        return symbols[:n][kept].astype("<i4"), np.diff(np.cumsum(kept)[ends - 1], prepend=0)
 
-    def _encode_strings(self, strings: list[str]) -> list[np.ndarray]:
-        """Ids of each string: special tokens are cut out, the rest is split into words."""
-        known: dict[str, np.ndarray] = {s: np.array([i], "<i4") for s, i in self._special.items()}
-        split = []
+    def _encode_spaced(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode_strings([" " + word for word in words.to_pylist()])
+
+    def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings and how many each has: special tokens are cut out, the rest is split into words."""
+        split, counts = [], []
         for string in strings:
             parts = self._cut_out.split(string) if any(s in string for s in self._special) else [string]
-            split.append([w for p in parts for w in ([p] if p in self._special else self._split.findall(p))])
-        words = list(set().union(*split) - known.keys())
-        known.update(zip(words, self._encode_words(words), strict=True))
-        nothing = np.zeros(0, "<i4")
-        return [
-            known[s[0]] if len(s) == 1 else np.concatenate([known[w] for w in s]) if s else nothing for s in split
-        ]
+            words = [w for p in parts for w in ([p] if p in self._special else self._split.findall(p))]
+            split += words
+            counts.append(len(words))
+        new = list(set(split) - self._special.keys())
+        ids, lengths = self._encode_words(new)
+        ids = np.concatenate([ids, np.array([*self._special.values()], "<i4")])
+        lengths = np.concatenate([lengths, np.ones(len(self._special), np.int64)])
+        number = {word: i for i, word in enumerate([*new, *self._special])}
+        words = np.fromiter(map(number.__getitem__, split), np.int64, len(split))
+        ends = np.append(0, np.cumsum(lengths[words]))[np.cumsum(counts, dtype=np.int64)]
+        return looked_up(ids, np.cumsum(lengths) - lengths, lengths, words), np.diff(ends, prepend=0)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""

@@ -20,15 +20,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Cached pieces, and characters and bytes of ids in them; beyond that the cache starts afresh, to bound memory.
-MOST_PIECES = 400_000
-MOST_CACHED = 1 << 25
 # Texts are taken together up to about this many characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 22
 
 # Spaces at which a text can't be cut; while it is cut up, a private-use character stands for them.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 _STAND_IN = "\ue000"
+# Pieces that are empty or hold white space, and those whose comma or full stop is always a token of its own.
+_NOT_A_WORD = r"^$|[\s\x0b\x1c-\x1f\x{85}\p{Z}\x{e000}]"
+_STOPPED = r"\p{L}[,.]$"
 
 
 def send_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -38,7 +38,7 @@ def send_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def kept_encoder(sent: Broadcast, make: Callable[[str], T]) -> T:
-    """What ``make`` builds from the contents, with its cache kept for later tasks of the same worker."""
+    """What ``make`` builds from the contents, kept for later tasks of the same worker."""
     value = sent.value
     if "encoder" not in value:
         value["encoder"] = make(value["contents"])
@@ -65,55 +65,61 @@ def can_cut(tokenizer: dict) -> bool:
     return plain and not first.get("add_prefix_space") and not tokenizer.get("normalizer")
 
 
+def end_to_end(stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays of ids as one array, and their lengths."""
+    return np.concatenate([np.zeros(0, "<i4"), *stretches]), np.fromiter(map(len, stretches), np.int64, len(stretches))
+
+
 class PieceEncoder:
-    """Encodes texts with ``encode``, which maps a list of strings to an array of ids for each.
+    """Encodes texts with two functions that return ids end to end and the number for each string.
 
-    Texts that contain one of the ``special`` strings are encoded whole, as
-    are all texts if ``cut`` is false.
+    ``encode`` takes any strings. ``encode_words`` takes an Arrow array of words
+    without white space and encodes each as if a space stood before it. Texts
+    that contain one of the ``special`` strings are encoded whole, as are all
+    texts if ``cut`` is false.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: list[str], cut: bool = True):
-        self._encode, self._special, self._cut = encode, [*special, _STAND_IN], cut
-        self._known: dict[str, bytes] = {}
-        self._cached = 0
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode pieces that aren't known yet."""
-        # A comma or full stop after a letter is always a token of its own.
-        stopped = {p for p in new if p[-1:] in (",", ".") and p[-2:-1].isalpha()}
-        new = list(((new - stopped) | {p[:-1] for p in stopped} | {" ,", " ."}) - self._known.keys())
-        strings = [(p[1:] if p[:1] == " " else " " + p).replace(_STAND_IN, " ") for p in new]
-        for piece, ids in zip(new, self._encode(strings), strict=True):
-            self._known[piece] = ids.tobytes()
-        for piece in stopped:
-            self._known[piece] = self._known[piece[:-1]] + self._known[" " + piece[-1]]
-        self._cached += sum(len(piece) + len(self._known[piece]) for piece in (*new, *stopped))
+    def __init__(
+        self,
+        encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+        special: list[str],
+        cut: bool = True,
+    ):
+        self._encode, self._encode_words, self._cut = encode, encode_words, cut
+        self._special = [*special, _STAND_IN]
 
     def _cut_and_encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of texts that can be cut.
-
-        A text's first piece has no space before it. It is known by a name
-        that starts with a space, which no other piece does.
-        """
-        marked = [_LOOSE_SPACE.sub(_STAND_IN, text) for text in texts]
-        split = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
-        coded = split.flatten().dictionary_encode()
-        pieces, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        """The ids of texts that can be cut; each distinct piece is encoded once."""
+        marked = pa.array([_LOOSE_SPACE.sub(_STAND_IN, text) for text in texts], pa.large_string())
+        split = pc.split_pattern(marked, " ")
         bounds = split.offsets.to_numpy()
-        firsts = [" " + pieces[i] for i in which[bounds[:-1]].tolist()]
-        which[bounds[:-1]] = len(pieces) + np.arange(len(firsts))
-        pieces += firsts
-        if len(self._known) > MOST_PIECES or self._cached > MOST_CACHED:
-            self._known.clear()
-            self._cached = 0
-        found = list(map(self._known.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        self._learn({pieces[i] for i in new})
-        for i in new:
-            found[i] = self._known[pieces[i]]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = looked_up(np.frombuffer(b"".join(found), "<i4"), np.cumsum(lengths) - lengths, lengths, which)
-        return cut_up(ids, np.cumsum(lengths[which])[bounds[1:] - 1])
+        coded = split.flatten().dictionary_encode()
+        which = coded.indices.to_numpy().astype(np.int64)
+        pieces = coded.dictionary
+        stopped = pc.match_substring_regex(pieces, _STOPPED)
+        stems = pc.if_else(stopped, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
+        odd = pc.match_substring_regex(stems.dictionary, _NOT_A_WORD)
+
+        # A text's first piece has no space before it.
+        firsts = pieces.take(pa.array(which[bounds[:-1]])).to_pylist()
+        others = [" " + piece for piece in stems.dictionary.filter(odd).to_pylist()] + firsts
+        word_ids, word_lengths = self._encode_words(stems.dictionary.filter(pc.invert(odd)))
+        other_ids, other_lengths = self._encode([*(o.replace(_STAND_IN, " ") for o in others), ",", "."])
+        ids, lengths = np.concatenate([word_ids, other_ids]), np.concatenate([word_lengths, other_lengths])
+
+        # Where each stem's ids are in that list: words come first, then the others, comma and full stop.
+        odd = odd.to_numpy(zero_copy_only=False)
+        place = np.where(odd, len(word_lengths) + np.cumsum(odd), np.cumsum(~odd)) - 1
+        units = place[stems.indices.to_numpy()][which]
+        units[bounds[:-1]] = len(lengths) - 2 - len(texts) + np.arange(len(texts))
+        stops = np.where(pc.ends_with(pieces, ",").to_numpy(zero_copy_only=False), len(lengths) - 2, len(lengths) - 1)
+        has_stop = stopped.to_numpy(zero_copy_only=False)[which]
+        has_stop[bounds[:-1]] = False
+        after = np.flatnonzero(has_stop)
+        units = np.insert(units, after + 1, stops[which[after]])
+        ends = bounds[1:] + np.cumsum(has_stop)[bounds[1:] - 1]
+        return cut_up(looked_up(ids, np.cumsum(lengths) - lengths, lengths, units), np.cumsum(lengths[units])[ends - 1])
 
     def _slice(self, texts: list[str]) -> Iterator[np.ndarray]:
         whole = [not self._cut or any(s in text for s in self._special) for text in texts]

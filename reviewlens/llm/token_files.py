@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -20,6 +19,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.llm.byte_pairs import default_tokenizer
-from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, kept_encoder, send_tokenizer
+from reviewlens.llm.pieces import PieceEncoder, can_cut, cut_up, end_to_end, kept_encoder, send_tokenizer
 from reviewlens.llm.words import small_batches
 from reviewlens.session import new_folder
 
@@ -40,7 +40,6 @@ FRAME_IDS = 1 << 16
 _SKIPPABLE, _DIRECTORY, _SEEKABLE = 0x184D2A5E, 0x184D2A5D, 0x8F92EAB1
 # How a byte-level vocabulary writes a space.
 _SPACE_LETTER = "\u0120"
-_SPACED_WORD = re.compile(r" \S+")
 _ROW_WORDS = 64
 _HAS_CHECKSUMS = 1 << 7
 # Sizes and checksum of a frame; the table's end; what comes before a skippable frame's contents.
@@ -161,22 +160,18 @@ def _library_encoder(contents: str) -> PieceEncoder:
     starts_word = np.zeros(tokenizer.get_vocab_size() + 1, bool)
     starts_word[[i for token, i in vocabulary.items() if token[0] == _SPACE_LETTER]] = True
 
-    def ids_of(strings: list[str]) -> list[np.ndarray]:
+    def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(e.ids, "<i4") for e in encoded]
-
-    def encode(strings: list[str]) -> list[np.ndarray]:
-        # Words after a space are encoded in long rows: the ids that start with a space tell them apart.
-        words = [s for s in strings if _SPACED_WORD.fullmatch(s)] if can_cut(file) and len(strings) > 1 else []
-        rows = ids_of(["".join(words[i : i + _ROW_WORDS]) for i in range(0, len(words), _ROW_WORDS)])
-        ids = np.concatenate([np.zeros(0, "<i4"), *rows])
-        ends = np.append(np.flatnonzero(starts_word[ids]), len(ids))[1:]
-        known = dict(zip(words, cut_up(ids, ends), strict=True))
-        others = [s for s in strings if s not in known]
-        known.update(zip(others, ids_of(others), strict=True))
-        return [known[s] for s in strings]
-
-    return PieceEncoder(encode, [t["content"] for t in file["added_tokens"]], can_cut(file))
+        return end_to_end([np.array(e.ids, "<i4") for e in encoded])
+
+    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Words are encoded in long rows: the ids that start with a space tell them apart.
+        starts = np.append(np.arange(0, len(words), _ROW_WORDS), len(words)).astype(np.int32)
+        rows = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), words), pa.scalar(" ", words.type))
+        ids, _ = encode([" " + row for row in rows.to_pylist()])
+        return ids, np.diff(np.append(np.flatnonzero(starts_word[ids]), len(ids)))
+
+    return PieceEncoder(encode, encode_words, [t["content"] for t in file["added_tokens"]], can_cut(file))
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None = None) -> DataFrame:
