@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,13 +46,17 @@ BATCH_COLUMN = "batch_id"
 NO_FILE_TOO_OLD = "36500d"
 
 
+def record_digest(columns: Sequence[str]) -> Column:
+    """A 256-bit digest, in hex, that only rows equal in ``columns`` share."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def drop_seen(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows equal in ``columns`` to any earlier row of the stream.
 
     What the stream remembers of a row for ever is a 256-bit digest, not the row.
     """
-    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    return rows.withColumn("__digest", F.sha2(record, 256)).dropDuplicates(["__digest"]).drop("__digest")
+    return rows.withColumn("__digest", record_digest(columns)).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:

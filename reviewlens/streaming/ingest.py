@@ -1,7 +1,7 @@
 """Continuous ingest of delivered review files.
 
 Review files arrive in an inbox folder; each micro-batch reads the next whole
-file, in arrival order, through Spark's file stream source, whose checkpoint
+files, in arrival order, through Spark's file stream source, whose checkpoint
 remembers which files were processed, so a restarted job resumes where it
 stopped. Lines are parsed like the batch ingest and cleaned with the same
 rules, with one difference in how repeats are found: streaming
@@ -11,15 +11,14 @@ again in a later file is dropped even months later.
 Two queries share the inbox:
 
 * the clean query de-duplicates, filters and appends the clean rows of each
-  arrival to the clean set, and records per arrival how many records
-  survived each step;
-* the arrivals query records how many records each arrival brought (it may
-  take many files per micro-batch, since counts per file do not depend on
-  batching).
+  micro-batch to the clean set;
+* the arrivals query notes every file with its arrival time, and a digest of
+  each of its records with the cleaning steps that the record passes.
 
 Both write each micro-batch into its own partition, overwriting it if the
-batch is replayed after a failure, so no row is lost or stored twice. Joined
-per arrival, their records give the cleaning audit for every file.
+batch is replayed after a failure, so no row is lost or stored twice. The
+cleaning audit counts a record for the first file that brought it. That takes
+only the notes, so it doesn't matter which files were read together.
 """
 
 from __future__ import annotations
@@ -28,24 +27,26 @@ import os
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.columns import is_nonblank_text, is_valid_rating
 from reviewlens.operators.cleaning import AUDIT_STEPS, fill_helpful_votes, with_derived_columns
 from reviewlens.schema import CLEAN_COLUMNS
+from reviewlens.sources.published import PublishedTables
 from reviewlens.sources.review_files import parse_review_lines
 from reviewlens.streaming.counts import (
     BATCH_COLUMN,
     NO_FILE_TOO_OLD,
     drop_seen,
+    record_digest,
     run_to_completion,
     start_with_partitions,
 )
 
 
-ARRIVALS_FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -63,18 +64,22 @@ class IngestPaths:
         return os.path.join(self.root, "arrivals")
 
     @property
-    def survivors(self) -> str:
-        return os.path.join(self.root, "survivors")
+    def records(self) -> str:
+        return os.path.join(self.root, "records")
+
+    @property
+    def audit(self) -> str:
+        return os.path.join(self.root, "audit")
 
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
 
 
 def inbox_stream(
-    spark: SparkSession, inbox: str, suffix: str = ".jsonl", files_per_batch: int = 1
+    spark: SparkSession, inbox: str, suffix: str = ".jsonl", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Lines of the review files arriving directly in ``inbox``,
-    ``files_per_batch`` files per micro-batch in arrival order."""
+    up to ``files_per_batch`` files per micro-batch in arrival order."""
     glob = "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix)
     return (
         spark.readStream.format("text")
@@ -86,6 +91,7 @@ def inbox_stream(
             F.col("_metadata.file_path").alias("file_name"),
             F.lit(None).cast("bigint").alias("line_number"),
             F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
     )
 
@@ -106,66 +112,65 @@ def start_ingest(
     paths: IngestPaths,
     available_now: bool = True,
     state_partitions: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> list[StreamingQuery]:
     """Start the clean and arrivals queries over ``inbox``."""
-    parsed = parse_review_lines(inbox_stream(spark, inbox))
-    # Unparseable lines are told apart by their text.
+    lines = inbox_stream(spark, inbox, files_per_batch=files_per_batch)
+    parsed = parse_review_lines(lines)
+    # Unparseable lines are told apart by their text; the file a record came
+    # in is not part of what makes two records equal.
     record_columns = [c for c in parsed.columns if c not in ("file_name", "line_number")]
+    rated = is_valid_rating("rating")
+    texted = is_nonblank_text("text")
 
     def store_clean(batch: DataFrame, batch_id: int) -> None:
-        # One job per arrival: the survivor counts are observed while the
-        # clean rows are written.
-        rated = is_valid_rating("rating")
-        texted = is_nonblank_text("text")
-        seen = Observation(f"arrival-{batch_id}")
-        observed = batch.observe(
-            seen,
-            F.max("file_name").alias("file_name"),
-            F.count(F.lit(1)).alias("rows_distinct"),
-            F.count_if(rated).alias("rows_rated"),
-            F.count_if(rated & texted).alias("rows_clean"),
-        )
         clean = (
-            observed.where(rated & texted)
+            batch.where(rated & texted)
             .transform(fill_helpful_votes)
             .transform(with_derived_columns)
             .select(*CLEAN_COLUMNS)
         )
         _partitioned(clean, batch_id, paths.clean)
-        counts = seen.get
-        if counts.get("file_name") is not None:
-            survivors = spark.createDataFrame(
-                [(counts["file_name"], counts["rows_distinct"], counts["rows_rated"], counts["rows_clean"])],
-                "file_name string, rows_distinct bigint, rows_rated bigint, rows_clean bigint",
-            )
-            _partitioned(survivors, batch_id, paths.survivors)
 
     def store_arrivals(batch: DataFrame, batch_id: int) -> None:
-        _partitioned(
-            batch.groupBy("file_name").agg(F.count_if(F.col("line") != "").alias("rows_in")), batch_id, paths.arrivals
+        records = parse_review_lines(batch).select(
+            "file_name",
+            F.unhex(record_digest(record_columns)).alias("digest"),
+            F.coalesce(rated, F.lit(False)).alias("rated"),
+            F.coalesce(rated & texted, F.lit(False)).alias("clean"),
+        )
+        _partitioned(records, batch_id, paths.records)
+        files = batch.groupBy("file_name").agg(
+            F.min("arrived_at").alias("arrived_at"), F.count_if(F.col("line") != "").alias("rows_in")
         )
+        _partitioned(files, batch_id, paths.arrivals)
 
     def start(df: DataFrame, sink, name: str) -> StreamingQuery:
         writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint(name))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return start_with_partitions(spark, writer, state_partitions)
 
-    # Records carry the file they came in; it is kept from the first copy
-    # but is not part of what makes two records equal.
-    distinct = drop_seen(parsed, record_columns)
-    # Line counts per file do not depend on how files are batched.
-    arrivals = inbox_stream(spark, inbox, files_per_batch=ARRIVALS_FILES_PER_BATCH)
-    return [start(distinct, store_clean, "clean"), start(arrivals, store_arrivals, "arrivals")]
+    return [start(drop_seen(parsed, record_columns), store_clean, "clean"), start(lines, store_arrivals, "arrivals")]
 
 
-def run_ingest(spark: SparkSession, inbox: str, paths: IngestPaths, state_partitions: int | None = None) -> None:
-    """Process every file now in the inbox, then stop.
+def run_ingest(
+    spark: SparkSession,
+    inbox: str,
+    paths: IngestPaths,
+    state_partitions: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Process every file now in the inbox, bring the stored audit up to date, then stop.
 
     ``state_partitions`` is fixed when a stream first starts; it defaults to
     the session's shuffle partitions.
     """
-    for query in start_ingest(spark, inbox, paths, state_partitions=state_partitions):
+    queries = start_ingest(
+        spark, inbox, paths, state_partitions=state_partitions, files_per_batch=files_per_batch
+    )
+    for query in queries:
         run_to_completion(query)
+    store_arrival_audit(spark, paths)
 
 
 def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:
@@ -176,20 +181,35 @@ def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stored per-batch records, or none when no batch wrote any yet."""
     try:
-        return spark.read.parquet(path).drop(BATCH_COLUMN)
+        return spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def read_arrival_audit(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Rows before, after and removed at each cleaning step, per arrival."""
-    arrivals = _read_or_empty(spark, paths.arrivals, "file_name string, rows_in bigint")
-    survivors = _read_or_empty(
-        spark, paths.survivors, "file_name string, rows_distinct bigint, rows_rated bigint, rows_clean bigint"
+def store_arrival_audit(spark: SparkSession, paths: IngestPaths) -> None:
+    """Count every processed file's rows before, after and removed at each cleaning step."""
+    files = _read_or_empty(
+        spark, paths.arrivals, f"file_name string, arrived_at timestamp, rows_in bigint, {BATCH_COLUMN} int"
     )
-    joined = arrivals.join(survivors, "file_name", "left").na.fill(
-        0, ["rows_distinct", "rows_rated", "rows_clean"]
+    records = _read_or_empty(
+        spark, paths.records, f"file_name string, digest binary, rated boolean, clean boolean, {BATCH_COLUMN} int"
+    )
+    # A record counts for the first file that brought it. A file that turned up
+    # later doesn't change earlier ones, whatever time it bears.
+    place = F.struct(BATCH_COLUMN, "arrived_at", "file_name")
+    survivors = (
+        records.drop(BATCH_COLUMN)
+        .join(files, "file_name")
+        .groupBy("digest")
+        .agg(F.min(place).alias("first"), F.max("rated").alias("rated"), F.max("clean").alias("clean"))
+        .groupBy(F.col("first.file_name").alias("file_name"))
+        .agg(
+            F.count("*").alias("rows_distinct"),
+            F.count_if("rated").alias("rows_rated"),
+            F.count_if("clean").alias("rows_clean"),
+        )
     )
+    joined = files.join(survivors, "file_name", "left").na.fill(0, ["rows_distinct", "rows_rated", "rows_clean"])
     before = ["rows_in", "rows_distinct", "rows_rated"]
     after = ["rows_distinct", "rows_rated", "rows_clean"]
     steps = [
@@ -202,4 +222,10 @@ def read_arrival_audit(spark: SparkSession, paths: IngestPaths) -> DataFrame:
         )
         for i, (step, b, a) in enumerate(zip(AUDIT_STEPS, before, after), start=1)
     ]
-    return joined.select("file_name", F.inline(F.array(*steps)))
+    audit = joined.select("file_name", F.inline(F.array(*steps)))
+    PublishedTables(spark, paths.audit).replace("files", lambda folder: audit.write.parquet(folder))
+
+
+def read_arrival_audit(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Rows before, after and removed at each cleaning step, per arrival, as last stored."""
+    return PublishedTables(spark, paths.audit).read("files")

@@ -56,6 +56,30 @@ def test_ingest_resumes_and_drops_records_resent_later(spark, tmp_path):
     assert audit[("f2.JSONL", "text")] == (2, 1)
 
 
+def test_files_read_together_give_the_audit_of_files_read_one_at_a_time(spark, tmp_path):
+    inbox = tmp_path / "incoming"
+    inbox.mkdir()
+    shared = [f'{{"rating": 4, "text": "shared {i}", "asin": "S"}}' for i in range(40)]
+    # The first file by name is the last to arrive.
+    for i, name in enumerate(("c", "b", "a")):
+        own = [f'{{"rating": {i}, "text": "own {name}", "asin": "O"}}', "", f"broken {name}"]
+        _write(inbox / f"{name}.jsonl", own + shared[: 20 * (i + 1)], 1_700_000_000 + i)
+    _write(inbox / "empty-lines.jsonl", ["", ""], 1_700_000_009)
+    found = []
+    for files_per_batch in (1, 1000):
+        paths = ingest.IngestPaths(str(tmp_path / f"out-{files_per_batch}"))
+        ingest.run_ingest(spark, str(inbox), paths, state_partitions=2, files_per_batch=files_per_batch)
+        batches = len(list((tmp_path / f"out-{files_per_batch}" / "clean_reviews").glob("batch_id=*")))
+        rows = ingest.read_arrival_audit(spark, paths).collect()
+        audit = {(os.path.basename(r.file_name), r.step): (r.rows_before, r.rows_after) for r in rows}
+        found.append((batches, audit, ingest.read_clean(spark, paths).count()))
+    assert [batches for batches, _, _ in found] == [4, 1]
+    assert found[0][1:] == found[1][1:]
+    audit = found[1][1]
+    assert [audit[(f"{name}.jsonl", "duplicates")] for name in "cba"] == [(22, 22), (42, 22), (42, 2)]
+    assert [audit[(f"{name}.jsonl", "rating")] for name in "cba"] == [(22, 20), (22, 21), (2, 1)]
+    assert audit[("empty-lines.jsonl", "duplicates")] == (0, 0)
+
 
 
 def test_running_counts_match_batch_after_restart(spark, tmp_path):
