@@ -13,6 +13,7 @@ from reviewlens.llm import (
     ball_tree,
     byte_pairs,
     chat,
+    labelled,
     mixing,
     near_duplicates,
     nearest,
@@ -229,6 +230,20 @@ def test_names_are_found_beside_and_far_from_rare_addresses(spark):
     assert all("Unrelated" in text for text in clean[29:31]) and clean[31:] == rows[31:]
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # Half of the texts bring a new neighbour for "fine", the others for "grumpf".
+    n = 240_000
+    text = "concat('w', id, if(id % 2 = 0, ' fine', ' grumpf'))"
+    table = spark.range(n).selectExpr("id doc_id", f"{text} text")
+    labels = spark.range(n).selectExpr("id doc_id", "int(id % 2) toxic")
+    assert labelled.learners(table, labels, "toxic").count() == n
+    sent = toxicity.fit_toxicity(table, labels)
+    monkeypatch.setattr(labelled, "MOST_SENT", 1000)
+    joined = toxicity.fit_toxicity(table, labels)
+    assert all(np.array_equal(a, b) for a, b in zip(sent[:3], joined[:3], strict=True)) and len(sent.words) == 2
+    assert np.allclose(sent[3:], joined[3:])
+
+
 def test_classifiers_learn_from_labels(spark, nothing):
     rng = random.Random(6)
     rows, labels = [], []
