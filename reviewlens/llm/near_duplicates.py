@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.bit_filter import BitFilter
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.heavy_keys import join_by_key
-from reviewlens.llm.words import WordHasher, mix, shingles, small_batches
+from reviewlens.llm.words import SMALL_SLICE_BYTES, WordHasher, mix, shingles, small_batches
 from reviewlens.session import new_folder
 
 SIMILAR_PERCENT = 75
@@ -67,7 +67,7 @@ def estimated_similarity(different_bits: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher()
+    hasher = WordHasher(slice_bytes=SMALL_SLICE_BYTES)
     for batch in small_batches(batches):
         n = len(batch)
         sizes, keys = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
@@ -195,7 +195,7 @@ class _ShingleSets:
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher()
+    hasher = WordHasher(slice_bytes=SMALL_SLICE_BYTES)
     for group in _groups(batches):
         ids = group["doc_id"].to_numpy()
         sets = _ShingleSets([shingles(words) for words in hasher.documents(group["text"])])

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from reviewlens.llm.bit_filter import BitFilter
 from reviewlens.llm.near_duplicates import near_duplicates
-from reviewlens.llm.words import ASCII_PUNCTUATION, WHITE_SPACE, WordHasher, small_batches
+from reviewlens.llm.words import ASCII_PUNCTUATION, SMALL_SLICE_BYTES, WHITE_SPACE, WordHasher, small_batches
 from reviewlens.session import new_folder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -127,7 +127,7 @@ def _entities(text: str, spans: list[tuple[str, int, int]], hashes: np.ndarray)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(_SEPARATORS)
+    hasher = WordHasher(_SEPARATORS, slice_bytes=SMALL_SLICE_BYTES)
     for batch in small_batches(batches):
         texts = [text or "" for text in batch.column("text").to_pylist()]
         spans = [personal_spans(text) for text in texts]
@@ -158,7 +158,7 @@ def _documents_with(text: DataFrame, words: DataFrame) -> DataFrame:
     wanted = BitFilter.of(words, "word")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(_SEPARATORS)
+        hasher = WordHasher(_SEPARATORS, slice_bytes=SMALL_SLICE_BYTES)
         for batch in batches:
             kept = []
             for _, hashes, first in hasher.slices(batch.column(0)):
@@ -236,7 +236,7 @@ def _places(keyed: DataFrame, words: DataFrame) -> DataFrame:
     )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(_SEPARATORS)
+        hasher = WordHasher(_SEPARATORS, slice_bytes=SMALL_SLICE_BYTES)
         for batch in small_batches(batches):
             rows, found = [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)]
             for row, hashes in enumerate(hasher.documents(batch.column("text"))):

@@ -4,9 +4,12 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from reviewlens.llm import (
@@ -230,6 +233,25 @@ def test_names_are_found_beside_and_far_from_rare_addresses(spark):
     assert all("Unrelated" in text for text in clean[29:31]) and clean[31:] == rows[31:]
 
 
+@pytest.mark.parametrize("scan", ["near_duplicates", "personal_data"])
+def test_reading_long_batches_takes_little_memory(scan):
+    text = sentence(random.Random(8), 5000) + " jane@mail.example"
+    columns = {"doc_id": pa.array(range(200)), "text": pa.array([text] * 200), "text_key": pa.array(range(200))}
+    batch = pa.RecordBatch.from_pydict(columns)
+    if scan == "near_duplicates":
+        read = near_duplicates._signatures(iter([batch]))
+    else:
+        span, entity = T.ArrayType(personal_data.SPAN), T.ArrayType(personal_data._ENTITY)
+        schema = T.StructType().add("doc_id", "long").add("text_key", "long").add("spans", span)
+        schema = schema.add("entities", entity).add("words", T.ArrayType(T.LongType()))
+        read = personal_data._scan(iter([batch]), personal_data._arrow_schema(schema))
+    tracemalloc.start()
+    rows = sum(len(found) for found in read)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 200 and most < 40e6
+
+
 def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     # Half of the texts bring a new neighbour for "fine", the others for "grumpf".
     n = 240_000
