@@ -188,8 +188,10 @@ def _revealing_words(documents: DataFrame, found: DataFrame) -> DataFrame:
     again = each.join(known.where("known > 1"), "entity").select("row").distinct()
     chosen = BitFilter.of(again, "row")
     own_key = F.xxhash64("doc_id", F.xxhash64("text")).alias("doc_id")
-    texts = chosen.rows(documents.select(own_key, "text"), "doc_id")
-    copies = near_duplicates(texts).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("copy_of"))
+    # Stored, so that no task filters and compares texts at once, which takes twice the Python workers.
+    text_folder = new_folder(spark, "texts-to-compare")
+    chosen.rows(documents.select(own_key, "text"), "doc_id").write.parquet(text_folder)
+    copies = near_duplicates(spark.read.parquet(text_folder)).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("copy_of"))
 
     pair_folder = new_folder(spark, "revealing-words")
     (
