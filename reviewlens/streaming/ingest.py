@@ -24,6 +24,8 @@ only the notes, so it doesn't matter which files were read together.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -153,6 +155,27 @@ def start_ingest(
     return [start(drop_seen(parsed, record_columns), store_clean, "clean"), start(lines, store_arrivals, "arrivals")]
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let each task look up and read many files, for as long as this lasts.
+
+    By default Spark looks up every file of a micro-batch in a task of its own and
+    counts opening one like reading 4 MB, so small files cost more than their lines.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def run_ingest(
     spark: SparkSession,
     inbox: str,
@@ -165,11 +188,12 @@ def run_ingest(
     ``state_partitions`` is fixed when a stream first starts; it defaults to
     the session's shuffle partitions.
     """
-    queries = start_ingest(
-        spark, inbox, paths, state_partitions=state_partitions, files_per_batch=files_per_batch
-    )
-    for query in queries:
-        run_to_completion(query)
+    with many_small_files(spark):
+        queries = start_ingest(
+            spark, inbox, paths, state_partitions=state_partitions, files_per_batch=files_per_batch
+        )
+        for query in queries:
+            run_to_completion(query)
     store_arrival_audit(spark, paths)
 
 

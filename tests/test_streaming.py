@@ -56,6 +56,32 @@ def test_ingest_resumes_and_drops_records_resent_later(spark, tmp_path):
     assert audit[("f2.JSONL", "text")] == (2, 1)
 
 
+def test_small_files_share_tasks(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "incoming"
+    inbox.mkdir()
+    for i in range(60):
+        _write(inbox / f"f{i}.jsonl", [f'{{"rating": 4, "text": "review {i}", "asin": "A"}}'], 1_700_000_000 + i)
+    runs = []
+
+    def run_and_note(query):
+        runs.append(str(query.runId))
+        counts.run_to_completion(query)
+
+    monkeypatch.setattr(ingest, "run_to_completion", run_and_note)
+    keys = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes")
+    settings = [spark.conf.get(key) for key in keys]
+    paths = ingest.IngestPaths(str(tmp_path / "out"))
+    ingest.run_ingest(spark, str(inbox), paths, state_partitions=2)
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for run in runs for job in tracker.getJobIdsForGroup(run)]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert [spark.conf.get(key) for key in keys] == settings
+    assert ingest.read_clean(spark, paths).count() == 60
+
+
 def test_files_read_together_give_the_audit_of_files_read_one_at_a_time(spark, tmp_path):
     inbox = tmp_path / "incoming"
     inbox.mkdir()
